@@ -1,0 +1,77 @@
+"""Every job by name, and the reference SQL of the jobs that have one."""
+
+from __future__ import annotations
+
+from hourweave.plans import bikes, calendar, daily, ingest, parking, proxies, subway, weather
+
+JOBS = {
+    "docks_in_district": bikes.docks_in_district,
+    "area_trip_filter": bikes.area_trip_filter,
+    "dock_hourly_flows": bikes.dock_hourly_flows,
+    "dock_name_variants": bikes.dock_name_variants,
+    "dock_pair_topk": bikes.dock_pair_topk,
+    "approx_distinct_od_pairs": bikes.approx_distinct_od_pairs,
+    "dock_daily_balance": bikes.dock_daily_balance,
+    "bike_rental_profile": bikes.bike_rental_profile,
+    "station_name_variants": subway.station_name_variants,
+    "requested_stations_present": subway.requested_stations_present,
+    "station_peak_topk": subway.station_peak_topk,
+    "approx_station_percentiles": subway.approx_station_percentiles,
+    "station_extract": subway.station_extract,
+    "station_profiles": subway.station_profiles,
+    "peak_direction_profile": subway.peak_direction_profile,
+    "approx_profile_medians": subway.approx_profile_medians,
+    "traffic_vs_parking_by_weekday": daily.traffic_vs_parking_by_weekday,
+    "subway_vs_parking_by_weekday": daily.subway_vs_parking_by_weekday,
+    "weekday_correlation": daily.weekday_correlation,
+    "parking_by_weather": daily.parking_by_weather,
+    "weather_effect_gaps": daily.weather_effect_gaps,
+    "site_monthly_extract": daily.site_monthly_extract,
+    "district_daily_mobility": daily.district_daily_mobility,
+    "missing_flow_dates": daily.missing_flow_dates,
+    "bus_stop_profiles": daily.bus_stop_profiles,
+    "parking_daily_by_year": parking.parking_daily_by_year,
+    "free_spaces_cumulative": parking.free_spaces_cumulative,
+    "free_share_bounded": parking.free_share_bounded,
+    "availability_profiles": parking.availability_profiles,
+    "stay_profile": parking.stay_profile,
+    "profile_scaled_to_prior_year": parking.profile_scaled_to_prior_year,
+    "date_coverage_by_day_type": parking.date_coverage_by_day_type,
+    "subway_flows_ingest": ingest.subway_flows_ingest,
+    "traffic_flows_ingest": ingest.traffic_flows_ingest,
+    "bus_flows_ingest": ingest.bus_flows_ingest,
+    "parking_hourly_ingest": ingest.parking_hourly_ingest,
+    "parking_daily_ingest": ingest.parking_daily_ingest,
+    "bike_trips_conform": ingest.bike_trips_conform,
+    "flows_union": ingest.flows_union,
+    "hourly_weather_table": weather.hourly_weather_table,
+    "daily_weather_table": weather.daily_weather_table,
+    "weather_latest_merge": weather.weather_latest_merge,
+    "weather_labels_compared": weather.weather_labels_compared,
+    "temperature_quintiles": weather.temperature_quintiles,
+    "weather_null_report": weather.weather_null_report,
+    "festival_dates": calendar.festival_dates,
+    "festival_period_audit": calendar.festival_period_audit,
+    "district_calendar": calendar.district_calendar,
+    "scaled_day_type_curves": proxies.scaled_day_type_curves,
+    "feature_scores": proxies.feature_scores,
+    "district_proxy_ranking": proxies.district_proxy_ranking,
+    "lagged_proxy_error": proxies.lagged_proxy_error,
+    "weekend_stay_comparison": proxies.weekend_stay_comparison,
+    "proxy_correlation": proxies.proxy_correlation,
+    "proxy_transfer": proxies.proxy_transfer,
+}
+
+ORACLES = {
+    "dock_hourly_flows": bikes.DOCK_HOURLY_FLOWS_SQL,
+    "dock_name_variants": bikes.DOCK_NAME_VARIANTS_SQL,
+    "dock_pair_topk": bikes.DOCK_PAIR_TOPK_SQL,
+    "dock_daily_balance": bikes.DOCK_DAILY_BALANCE_SQL,
+    "bike_rental_profile": bikes.BIKE_RENTAL_PROFILE_SQL,
+    "bike_trips_conform": bikes.BIKE_TRIPS_CONFORM_SQL,
+    "station_name_variants": subway.STATION_NAME_VARIANTS_SQL,
+    "station_extract": subway.STATION_EXTRACT_SQL,
+    "station_peak_topk": subway.STATION_PEAK_TOPK_SQL,
+    "station_profiles": subway.STATION_PROFILES_SQL,
+    "peak_direction_profile": subway.PEAK_DIRECTION_PROFILE_SQL,
+}

@@ -167,3 +167,75 @@ def bike_rental_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
     return F.broadcast(hours).join(means, "hour", "left").select("hour", "weekday_mean", "weekend_mean")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
+DOCK_HOURLY_FLOWS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+v AS (
+  SELECT start_dock_id AS dock_id, 'departures' AS view, slot_hhmm, trip_count FROM t WHERE basis = '출발시간'
+  UNION ALL SELECT end_dock_id, 'arrivals', slot_hhmm, trip_count FROM t WHERE basis = '도착시간'
+  UNION ALL SELECT end_dock_id, 'arrivals_by_departure', slot_hhmm, trip_count FROM t WHERE basis = '출발시간'
+)
+SELECT dock_id, view, CAST(coalesce(slot_hhmm, 0) // 100 AS INTEGER) AS hour, count(*) AS rows, sum(trip_count) AS trips
+FROM v WHERE dock_id IS NOT NULL GROUP BY ALL
+"""
+
+DOCK_NAME_VARIANTS_SQL = """
+WITH used AS (
+  SELECT dock_id, dock_name, count(*) AS trip_rows FROM (
+    SELECT start_dock_id AS dock_id, start_dock_name AS dock_name FROM bike_trips
+    UNION ALL SELECT end_dock_id, end_dock_name FROM bike_trips WHERE end_dock_id IS NOT NULL
+  ) GROUP BY ALL
+), listed AS (SELECT DISTINCT dock_id, dock_name FROM bike_docks)
+SELECT coalesce(u.dock_id, l.dock_id) AS dock_id, coalesce(u.dock_name, l.dock_name) AS dock_name,
+       coalesce(u.trip_rows, 0) AS trip_rows, l.dock_id IS NOT NULL AS in_docks
+FROM used u FULL JOIN listed l ON u.dock_id = l.dock_id AND u.dock_name IS NOT DISTINCT FROM l.dock_name
+"""
+
+DOCK_PAIR_TOPK_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+p AS (
+  SELECT date_trunc('month', strptime(CAST(trip_date AS VARCHAR), '%Y%m%d'))::DATE AS month,
+         start_dock_id, end_dock_id, sum(trip_count) AS trips
+  FROM t WHERE basis = '출발시간' AND end_dock_id IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY trips DESC, start_dock_id, end_dock_id) AS rank FROM p
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, start_dock_id, end_dock_id, trips FROM r WHERE rank <= 10
+"""
+
+DOCK_DAILY_BALANCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips WHERE basis = '출발시간'),
+s AS (
+  SELECT start_dock_id AS dock_id, trip_date, trip_count AS dep, 0 AS arr FROM t
+  UNION ALL SELECT end_dock_id, trip_date, 0, trip_count FROM t WHERE end_dock_id IS NOT NULL
+)
+SELECT dock_id, strptime(CAST(trip_date AS VARCHAR), '%Y%m%d')::DATE AS date,
+       sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net
+FROM s GROUP BY ALL
+"""
+
+BIKE_RENTAL_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips WHERE basis = '출발시간'),
+h AS (SELECT DISTINCT day FROM calendar_days WHERE kind = 'holiday'),
+r AS (
+  SELECT strptime(CAST(trip_date AS VARCHAR), '%Y%m%d')::DATE AS date, CAST(coalesce(slot_hhmm, 0) // 100 AS INTEGER) AS hour,
+         sum(trip_count) AS rentals
+  FROM t GROUP BY ALL
+), typed AS (
+  SELECT r.*, CASE WHEN isodow(date) >= 6 OR h.day IS NOT NULL THEN 'weekend' ELSE 'weekday' END AS day_type
+  FROM r LEFT JOIN h ON r.date = h.day
+)
+SELECT g.hour, avg(rentals) FILTER (WHERE day_type = 'weekday') AS weekday_mean,
+       avg(rentals) FILTER (WHERE day_type = 'weekend') AS weekend_mean
+FROM range(24) g(hour) LEFT JOIN typed ON typed.hour = g.hour GROUP BY g.hour
+"""
+
+BIKE_TRIPS_CONFORM_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips)
+SELECT strptime(CAST(trip_date AS VARCHAR), '%Y%m%d')::DATE AS date,
+       CASE basis WHEN '출발시간' THEN 'departure' WHEN '도착시간' THEN 'arrival' END AS basis,
+       CAST(coalesce(slot_hhmm, 0) // 100 AS INTEGER) AS hour, start_dock_id, end_dock_id, sum(trip_count) AS trips
+FROM t GROUP BY ALL
+"""

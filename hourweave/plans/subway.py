@@ -108,3 +108,57 @@ def approx_profile_medians(spark: SparkSession, data_dir: str, accuracy: int = 1
     return typed.groupBy("station_key", "day_type", "hour").agg(
         F.percentile_approx("riders", 0.5, accuracy).cast("double").alias("value")
     )
+
+
+# Reference SQL (DuckDB dialect).  The station key removes bracketed text, all
+# Unicode white space (\s plus the \p{Z} separators) and every station suffix.
+STATION_KEY_SQL = "replace(regexp_replace(regexp_replace({c}, '\\([^)]*\\)|\\[[^\\]]*\\]|（[^）]*）', '', 'g'), '[\\s\\p{{Z}}]+', '', 'g'), '역', '')"
+
+_SLOTS_SQL = " + ".join(
+    ["coalesce(slot_before_06, 0)"] + [f"coalesce(slot_{h:02d}, 0)" for h in range(6, 24)] + ["coalesce(slot_after_24, 0)"]
+)
+
+STATION_NAME_VARIANTS_SQL = f"""
+SELECT {STATION_KEY_SQL.format(c='station')} AS station_key, station AS raw_station, count(*) AS rows,
+       min(ride_date) AS first_date, max(ride_date) AS last_date
+FROM subway_counts GROUP BY ALL
+"""
+
+STATION_EXTRACT_SQL = f"""
+SELECT {STATION_KEY_SQL.format(c='station')} AS station_key, ride_date, line, direction, sum({_SLOTS_SQL}) AS riders
+FROM (SELECT DISTINCT * FROM subway_counts) GROUP BY ALL
+"""
+
+_HOURLY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM subway_counts),
+k AS (
+  SELECT {STATION_KEY_SQL.format(c='station')} AS station_key, ride_date, direction, * EXCLUDE (station, ride_date, direction, line) FROM s
+), u AS (
+  SELECT * FROM k UNPIVOT INCLUDE NULLS (v FOR slot IN (COLUMNS('^slot_')))
+), h AS (
+  SELECT station_key, ride_date, CASE slot WHEN 'slot_before_06' THEN 5 WHEN 'slot_after_24' THEN 24
+         ELSE CAST(substr(slot, 6) AS INTEGER) END AS hour,
+         sum(CASE WHEN direction = '승차' THEN coalesce(v, 0) ELSE 0 END) AS board,
+         sum(CASE WHEN direction = '하차' THEN coalesce(v, 0) ELSE 0 END) AS alight
+  FROM u GROUP BY ALL
+)
+"""
+
+STATION_PEAK_TOPK_SQL = _HOURLY_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY board + alight DESC, station_key, ride_date, hour) AS INTEGER) AS rank,
+       station_key, ride_date, hour, CAST(board + alight AS BIGINT) AS riders
+FROM h ORDER BY rank LIMIT 20
+"""
+
+_TYPED_SQL = """, hol AS (SELECT DISTINCT day FROM calendar_days WHERE kind = 'holiday'),
+t AS (SELECT h.*, CASE WHEN isodow(ride_date) >= 6 OR hol.day IS NOT NULL THEN 'rest' ELSE 'work' END AS day_type
+      FROM h LEFT JOIN hol ON h.ride_date = hol.day)
+"""
+
+STATION_PROFILES_SQL = _HOURLY_SQL + _TYPED_SQL + """
+SELECT station_key, day_type, hour, avg(board + alight) AS mean_riders FROM t GROUP BY ALL
+"""
+
+PEAK_DIRECTION_PROFILE_SQL = _HOURLY_SQL + _TYPED_SQL + """
+SELECT station_key, day_type, hour, median(greatest(board, alight)) AS value FROM t WHERE hour BETWEEN 6 AND 23 GROUP BY ALL
+"""

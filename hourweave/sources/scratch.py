@@ -28,3 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a small, reused intermediate table to the shared checkpoint folder and cut its lineage.
+
+    Jobs that compare many curves reference the same curve table several
+    times; without a cut every reference re-plans (and may recompute) the
+    whole chain from the raw tables.  The checkpoint is reliable storage, so a
+    lost executor does not force a recomputation from scratch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
