@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hourweave.plans import bikes, calendar, daily, ingest, parking, proxies, subway, weather
+from hourweave.plans import bikes, calendar, conditions, daily, ingest, parking, profiles, proxies, subway, weather
 
 JOBS = {
     "docks_in_district": bikes.docks_in_district,
@@ -60,6 +60,21 @@ JOBS = {
     "weekend_stay_comparison": proxies.weekend_stay_comparison,
     "proxy_correlation": proxies.proxy_correlation,
     "proxy_transfer": proxies.proxy_transfer,
+    "festival_traffic_profile": profiles.festival_traffic_profile,
+    "directional_traffic_profile": profiles.directional_traffic_profile,
+    "event_day_profile": profiles.event_day_profile,
+    "blended_share_weights": profiles.blended_share_weights,
+    "hourly_parking_estimate": profiles.hourly_parking_estimate,
+    "hourly_weights_export": profiles.hourly_weights_export,
+    "condition_weights": conditions.condition_weights,
+    "stratified_split": conditions.stratified_split,
+    "grouped_logistic_fit": conditions.grouped_logistic_fit,
+    "classification_metrics": conditions.classification_metrics,
+    "validate_condition_weights": conditions.validate_condition_weights,
+    "day_of_week_consistency": conditions.day_of_week_consistency,
+    "balanced_date_sample": conditions.balanced_date_sample,
+    "balanced_baseline": conditions.balanced_baseline,
+    "weather_mobility_response": conditions.weather_mobility_response,
 }
 
 ORACLES = {
