@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from hourweave.plans import bikes, calendar, conditions, daily, ingest, parking, profiles, proxies, subway, weather
+from hourweave.plans import bikes, calendar, conditions, daily, ingest, parking, profiles, proxies, quality, subway, weather
+from hourweave.streaming import jobs as stream_jobs
 
 JOBS = {
     "docks_in_district": bikes.docks_in_district,
@@ -75,6 +76,12 @@ JOBS = {
     "balanced_date_sample": conditions.balanced_date_sample,
     "balanced_baseline": conditions.balanced_baseline,
     "weather_mobility_response": conditions.weather_mobility_response,
+    "streaming_lot_hourly_rollup": stream_jobs.streaming_lot_hourly_rollup,
+    "streaming_free_share": stream_jobs.streaming_free_share,
+    "streaming_dock_hourly_counts": stream_jobs.streaming_dock_hourly_counts,
+    "streaming_subway_daily_totals": stream_jobs.streaming_subway_daily_totals,
+    "streaming_weather_latest": stream_jobs.streaming_weather_latest,
+    "flow_domain_report": quality.flow_domain_report,
 }
 
 ORACLES = {

@@ -4,14 +4,16 @@ Rows can arrive late (a gate row logged days after its hour, a bike trip
 after later days, a weather month fetched again), so results cannot be
 finalised by a watermark.  Instead every batch
 
-1. adds its distinct rows to a *store* partitioned by ``date``, skipping rows
-   the store already holds (a null-safe anti join), so replaying a batch after
-   a stop never doubles a row;
-2. rebuilds the result for every date the batch touched from the store
+1. adds its distinct rows to a *store* partitioned by month of ``date``,
+   skipping rows the store already holds (a null-safe anti join), so
+   replaying a batch after a stop never doubles a row;
+2. rebuilds the result for every month the batch touched from the store
    (partition pruning through a semi join on the partition column); and
-3. replaces exactly those date partitions of the result (dynamic partition
+3. replaces exactly those month partitions of the result (dynamic partition
    overwrite).
 
+Months keep the file count low while a late row only rebuilds its own month.
+
 Step 2 and 3 are pure functions of the store, so the final table equals the
 batch job over all rows, whatever the order and size of the batches.
 """
@@ -35,6 +37,13 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+PART = "part_month"
+
+
+def _with_part(df: DataFrame) -> DataFrame:
+    return df.withColumn(PART, F.date_format("date", "yyyy-MM"))
+
+
 def upsert_by_date(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -42,18 +51,23 @@ def upsert_by_date(
     table_path: str,
     compute: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add ``new_rows`` (which carry a ``date`` column) to the store and rebuild touched dates."""
+    """Add ``new_rows`` (which carry a ``date`` column) to the store and rebuild the touched months."""
     cols = new_rows.columns
-    touched = new_rows.select("date").distinct()
+    new_rows = _with_part(new_rows)
+    touched = new_rows.select(PART).distinct()
     existing = _read_if_exists(spark, store_path)
     if existing is not None:
-        ex = existing.join(touched, "date", "left_semi").select(*cols)
+        ex = existing.join(touched, PART, "left_semi").select(*cols)
         same = reduce(lambda a, b: a & b, [new_rows[c].eqNullSafe(ex[c]) for c in cols])
         fresh = new_rows.join(ex, same, "left_anti")
     else:
         fresh = new_rows
-    fresh.write.mode("append").partitionBy("date").parquet(store_path)
-    store = spark.read.parquet(store_path).join(touched, "date", "left_semi").select(*cols)
-    result = compute(store)
-    write_partitioned(result, table_path, ["date"])
+    fresh.repartition(PART).write.mode("append").partitionBy(PART).parquet(store_path)
+    store = spark.read.parquet(store_path).join(touched, PART, "left_semi").select(*cols)
+    result = _with_part(compute(store))
+    write_partitioned(result.repartition(PART), table_path, [PART])
     return result
+
+
+def read_result(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop(PART)
