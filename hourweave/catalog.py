@@ -96,4 +96,16 @@ ORACLES = {
     "station_peak_topk": subway.STATION_PEAK_TOPK_SQL,
     "station_profiles": subway.STATION_PROFILES_SQL,
     "peak_direction_profile": subway.PEAK_DIRECTION_PROFILE_SQL,
+    "parking_hourly_ingest": ingest.PARKING_HOURLY_INGEST_SQL,
+    "parking_daily_ingest": ingest.PARKING_DAILY_INGEST_SQL,
+    "traffic_flows_ingest": ingest.TRAFFIC_FLOWS_INGEST_SQL,
+    "bus_flows_ingest": ingest.BUS_FLOWS_INGEST_SQL,
+    "stay_profile": parking.STAY_PROFILE_SQL,
+    "free_spaces_cumulative": parking.FREE_SPACES_CUMULATIVE_SQL,
+    "parking_daily_by_year": parking.PARKING_DAILY_BY_YEAR_SQL,
+    "traffic_vs_parking_by_weekday": daily.TRAFFIC_VS_PARKING_BY_WEEKDAY_SQL,
+    "subway_vs_parking_by_weekday": daily.SUBWAY_VS_PARKING_BY_WEEKDAY_SQL,
+    "weekday_correlation": daily.WEEKDAY_CORRELATION_SQL,
+    "site_monthly_extract": daily.SITE_MONTHLY_EXTRACT_SQL,
+    "bus_stop_profiles": daily.BUS_STOP_PROFILES_SQL,
 }

@@ -17,6 +17,8 @@ from hourweave.functions.weather import WET_CODES_WIDE, class_3, regroup
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson
 from hourweave.plans import common as C
+from hourweave.plans.reference_sql import PACKED_DATE, PARKING_DAILY_ROWS, TRIM
+from hourweave.plans.subway import STATION_KEY_SQL
 from hourweave.sources.sinks import write_partitioned, write_table
 from hourweave.sources.tables import read_table
 
@@ -116,11 +118,12 @@ def usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily car-park usage per district with the day's weather (NULL weather when the archive lacks the date)."""
     parking = C.district_daily_parking(spark, data_dir)
     weather = district_daily_weather(spark, data_dir).select(
-        "district_code", "date", "weather_code", "precipitation_sum", "snowfall_sum", "temperature_c"
+        "district_code", "date", "weather_code", "precipitation_sum", "snowfall_sum", "temperature_c",
+        F.lit(True).alias("_has_weather"),
     )
     j = parking.join(weather, ["district_code", "date"], "left")
     cls = class_3(F.col("weather_code"), F.col("precipitation_sum"), F.col("snowfall_sum"), WET_CODES_WIDE)
-    return j.withColumn("weather_category", F.when(F.col("weather_code").isNotNull() | F.col("precipitation_sum").isNotNull(), cls))
+    return j.withColumn("weather_category", F.when(F.col("_has_weather"), cls)).drop("_has_weather")
 
 
 def check_weather_coverage(usage: DataFrame, strict: bool = False) -> tuple[int, list]:
@@ -281,3 +284,89 @@ def bus_stop_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(h).alias("hour"), F.col(f"r{h}").alias("riders")) for h in hours
     ])))
     return long.groupBy("stop", "hour").agg(F.avg("riders").alias("mean_riders"))
+
+
+# Reference SQL (DuckDB dialect).
+_SUBWAY_SLOTS_SUM = " + ".join(
+    ["coalesce(slot_before_06, 0)"] + [f"coalesce(slot_{h:02d}, 0)" for h in range(6, 24)] + ["coalesce(slot_after_24, 0)"])
+_TRAFFIC_SUM = " + ".join(f"coalesce(h{h:02d}, 0)" for h in range(24))
+
+_DAILY_PARKING = f"""{PARKING_DAILY_ROWS.strip()},
+park AS (SELECT district_code, date, sum(cars) AS parking FROM pd_rows
+         WHERE date IS NOT NULL AND district_code IS NOT NULL AND cars IS NOT NULL GROUP BY ALL)"""
+
+_DAILY_TRAFFIC = f"""sites AS (SELECT DISTINCT district_code, {TRIM.format(c='site_name')} AS site FROM site_registry WHERE source = 'traffic'),
+tr AS (
+  SELECT s.district_code, t.date, sum(t.v) AS traffic
+  FROM (SELECT {PACKED_DATE.format(c='count_date')} AS date, {TRIM.format(c='site')} AS site, {_TRAFFIC_SUM} AS v
+        FROM (SELECT DISTINCT * FROM road_traffic)) t JOIN sites s ON t.site = s.site
+  WHERE t.date IS NOT NULL GROUP BY ALL
+)"""
+
+_DAILY_SUBWAY = f"""st AS (SELECT DISTINCT district_code, {STATION_KEY_SQL.format(c='site_name')} AS station_key FROM site_registry WHERE source = 'subway'),
+sw AS (
+  SELECT st.district_code, s.ride_date AS date, sum(s.v) AS subway
+  FROM (SELECT {STATION_KEY_SQL.format(c='station')} AS station_key, ride_date, {_SUBWAY_SLOTS_SUM} AS v
+        FROM (SELECT DISTINCT * FROM subway_counts)) s JOIN st ON s.station_key = st.station_key
+  GROUP BY ALL
+)"""
+
+
+def _minmax_sql(col: str) -> str:
+    return (f"CASE WHEN max({col}) OVER w = min({col}) OVER w THEN 0.0 "
+            f"ELSE ({col} - min({col}) OVER w) / (max({col}) OVER w - min({col}) OVER w) END")
+
+
+TRAFFIC_VS_PARKING_BY_WEEKDAY_SQL = f"""
+WITH {_DAILY_PARKING}, {_DAILY_TRAFFIC},
+g AS (
+  SELECT tr.district_code, CAST(isodow(tr.date) - 1 AS INTEGER) AS weekday_num, CAST(sum(traffic) AS DOUBLE) AS traffic_sum,
+         CAST(sum(parking) AS BIGINT) AS parking_sum, count(*) AS days
+  FROM tr JOIN park ON tr.district_code = park.district_code AND tr.date = park.date GROUP BY ALL
+)
+SELECT *, {_minmax_sql('traffic_sum')} AS traffic_scaled, {_minmax_sql('parking_sum')} AS parking_scaled
+FROM g WINDOW w AS (PARTITION BY district_code)
+"""
+
+SUBWAY_VS_PARKING_BY_WEEKDAY_SQL = f"""
+WITH {_DAILY_PARKING}, {_DAILY_SUBWAY},
+g AS (
+  SELECT sw.district_code, CAST(isodow(sw.date) - 1 AS INTEGER) AS weekday_num, CAST(sum(subway) AS BIGINT) AS subway_sum,
+         CAST(sum(parking) AS BIGINT) AS parking_sum, count(*) AS days
+  FROM sw JOIN park ON sw.district_code = park.district_code AND sw.date = park.date GROUP BY ALL
+), c AS (
+  SELECT district_code, CASE WHEN var_pop(subway_sum) > 0 AND var_pop(parking_sum) > 0 THEN corr(parking_sum, subway_sum) END AS corr_7pt
+  FROM g GROUP BY district_code
+)
+SELECT g.*, {_minmax_sql('subway_sum')} AS subway_scaled, {_minmax_sql('parking_sum')} AS parking_scaled, c.corr_7pt
+FROM g JOIN c USING (district_code) WINDOW w AS (PARTITION BY g.district_code)
+"""
+
+WEEKDAY_CORRELATION_SQL = f"""
+WITH {_DAILY_PARKING}, {_DAILY_TRAFFIC}
+SELECT tr.district_code, CAST(isodow(tr.date) - 1 AS INTEGER) AS weekday_num, count(*) AS days,
+       CASE WHEN var_pop(traffic) > 0 AND var_pop(parking) > 0 THEN corr(parking, traffic) END AS corr
+FROM tr JOIN park ON tr.district_code = park.district_code AND tr.date = park.date GROUP BY ALL
+"""
+
+SITE_MONTHLY_EXTRACT_SQL = f"""
+WITH t AS (
+  SELECT {PACKED_DATE.format(c='count_date')} AS date, {TRIM.format(c='site')} AS site, * EXCLUDE (count_date, site, direction)
+  FROM (SELECT DISTINCT * FROM road_traffic)
+), u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS('^h\\d\\d$'))))
+SELECT site, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(substr(col, 2) AS INTEGER) AS hour,
+       sum(coalesce(v, 0)) AS total
+FROM u WHERE date IS NOT NULL AND CAST(substr(col, 2) AS INTEGER) BETWEEN 6 AND 23 GROUP BY ALL
+"""
+
+BUS_STOP_PROFILES_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN regexp_full_match(CAST(use_month AS VARCHAR), '\\d{{6}}')
+              THEN CAST(try_strptime(CAST(use_month AS VARCHAR) || '01', '%Y%m%d') AS DATE) END AS month,
+         {TRIM.format(c='stop_name')} AS stop, * EXCLUDE (use_month, stop_name)
+  FROM (SELECT DISTINCT * FROM bus_monthly)
+), u AS (SELECT * FROM b UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS('^(board|alight)_')))),
+m AS (SELECT stop, month, CAST(right(col, 2) AS INTEGER) AS hour, sum(coalesce(v, 0)) AS riders
+      FROM u WHERE month IS NOT NULL GROUP BY ALL)
+SELECT stop, hour, avg(riders) AS mean_riders FROM m GROUP BY ALL
+"""

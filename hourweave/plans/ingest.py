@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourweave.plans import common as C
+from hourweave.plans.reference_sql import PACKED_DATE, PARKING_CELLS, PARKING_DAILY_ROWS, TRIM
 from hourweave.sources.sinks import write_partitioned
 
 # ---------------------------------------------------------------- subway
@@ -208,3 +209,36 @@ def bike_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_bike_trips(df: DataFrame, path: str) -> str:
     return write_partitioned(df.withColumn("month", F.date_format("date", "yyyy-MM")), path, ["month"])
+
+
+# Reference SQL (DuckDB dialect).
+
+PARKING_HOURLY_INGEST_SQL = f"WITH {PARKING_CELLS.strip()} SELECT * FROM cells"
+
+PARKING_DAILY_INGEST_SQL = f"""
+WITH {PARKING_DAILY_ROWS.strip()}
+SELECT lot, date, min(district_code) AS district_code, sum(cars) AS cars, sum(usage_time) AS usage_time, count(*) AS rows
+FROM pd_rows WHERE date IS NOT NULL GROUP BY lot, date
+"""
+
+TRAFFIC_FLOWS_INGEST_SQL = f"""
+WITH t AS (
+  SELECT {PACKED_DATE.format(c='count_date')} AS date, {TRIM.format(c='site')} AS site,
+         CASE direction WHEN '유입' THEN 'in' WHEN '유출' THEN 'out' END AS direction, * EXCLUDE (count_date, site, direction)
+  FROM (SELECT DISTINCT * FROM road_traffic)
+), u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS('^h\\d\\d$'))))
+SELECT date, site, direction, CAST(substr(col, 2) AS INTEGER) AS hour, sum(v) AS value
+FROM u WHERE date IS NOT NULL AND direction IS NOT NULL GROUP BY ALL
+"""
+
+BUS_FLOWS_INGEST_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN regexp_full_match(CAST(use_month AS VARCHAR), '\\d{{6}}')
+              THEN CAST(try_strptime(CAST(use_month AS VARCHAR) || '01', '%Y%m%d') AS DATE) END AS month,
+         {TRIM.format(c='stop_name')} AS stop, * EXCLUDE (use_month, stop_name)
+  FROM (SELECT DISTINCT * FROM bus_monthly)
+), u AS (SELECT * FROM b UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS('^(board|alight)_'))))
+SELECT month, stop, CAST(right(col, 2) AS INTEGER) AS hour,
+       sum(v) FILTER (WHERE col LIKE 'board%') AS board, sum(v) FILTER (WHERE col LIKE 'alight%') AS alight
+FROM u WHERE month IS NOT NULL GROUP BY ALL
+"""

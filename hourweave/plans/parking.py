@@ -11,6 +11,7 @@ from hourweave.operators.occupancy import free_bounded, free_cumulative
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson
 from hourweave.plans import common as C
+from hourweave.plans.reference_sql import HOLIDAYS, PARKING_CELLS, PARKING_DAILY_ROWS
 from hourweave.sources.sinks import write_partitioned
 from hourweave.sources.tables import read_table
 
@@ -105,3 +106,30 @@ def date_coverage_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.groupBy("source", "site", "day_type", F.weekday("date").alias("weekday_num")).agg(
         F.count(F.lit(1)).alias("days")
     )
+
+
+# Reference SQL (DuckDB dialect).
+STAY_PROFILE_SQL = f"""
+WITH {PARKING_CELLS.strip()}, {HOLIDAYS}
+SELECT lot, CASE WHEN isodow(date) >= 6 OR hol.day IS NOT NULL THEN 'rest' ELSE 'work' END AS day_type, hour,
+       median(cars_in - cars_out) AS value
+FROM cells LEFT JOIN hol ON cells.date = hol.day GROUP BY ALL
+"""
+
+FREE_SPACES_CUMULATIVE_SQL = f"""
+WITH {PARKING_CELLS.strip()},
+cap AS (SELECT lot, arg_min(capacity, date + INTERVAL (hour) HOUR) AS c FROM cells WHERE capacity IS NOT NULL GROUP BY lot)
+SELECT cells.lot, date, hour,
+       CAST(least(c, greatest(0, c + sum(cars_out - cars_in) OVER (PARTITION BY cells.lot, date ORDER BY hour
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))) AS BIGINT) AS free
+FROM cells LEFT JOIN cap ON cells.lot = cap.lot
+"""
+
+PARKING_DAILY_BY_YEAR_SQL = f"""
+WITH {PARKING_DAILY_ROWS.strip()}, {HOLIDAYS}
+SELECT date, district_code, lot, cars, usage_time,
+       CASE WHEN isodow(date) >= 6 OR hol.day IS NOT NULL THEN 'weekend' ELSE 'weekday' END AS day_type,
+       CAST(year(date) AS INTEGER) AS year
+FROM pd_rows LEFT JOIN hol ON pd_rows.date = hol.day
+WHERE date IS NOT NULL AND district_code IS NOT NULL
+"""
