@@ -1,0 +1,53 @@
+"""Distributed row ordinals and positional pairing.
+
+A global ``row_number()`` would pull every row into one partition.  Instead
+rows are range-partitioned and sorted by the order key, written once to the
+shared checkpoint folder (so the partition layout is stable), numbered within
+their partition, and shifted by the running count of the partitions before
+them.  The offsets table has one row per partition, a proven small bound.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hourweave.sources.scratch import materialize
+
+
+def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position by ``order`` (which must be a total order) without a single-partition window."""
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    sorted_rows = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_pid", F.spark_partition_id()))
+    local = sorted_rows.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = sorted_rows.groupBy("_pid").count()
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("count").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("count")
+    return local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + F.col("_local")).drop(
+        "_pid", "_local", "_offset")
+
+
+def alignment_report(a: DataFrame, b: DataFrame, on: str, columns: list[str]) -> DataFrame:
+    """One row: rows on each side, positions present on one side only, and positions whose columns disagree.
+
+    Two missing values count as a disagreement: a row cannot be vouched for
+    by a value that is absent on both sides.
+    """
+    left = a.select(on, *[F.col(c).alias(f"a_{c}") for c in columns]).withColumn("_a", F.lit(True))
+    right = b.select(on, *[F.col(c).alias(f"b_{c}") for c in columns]).withColumn("_b", F.lit(True))
+    j = left.join(right, on, "full")
+    same = reduce(lambda x, y: x & y, [F.coalesce(F.col(f"a_{c}") == F.col(f"b_{c}"), F.lit(False)) for c in columns])
+    return j.agg(
+        F.count_if(F.col("_a")).alias("rows_a"), F.count_if(F.col("_b")).alias("rows_b"),
+        F.count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("unpaired"),
+        F.count_if(F.col("_a") & F.col("_b") & ~same).alias("disagreeing"),
+    )
+
+
+def check_alignment(report: DataFrame) -> None:
+    r = report.first()
+    if r.rows_a != r.rows_b or r.unpaired or r.disagreeing:
+        raise ValueError(f"extract does not align with its source: {r.asDict()}")

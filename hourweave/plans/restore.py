@@ -1,0 +1,25 @@
+"""Give an undated extract its dates back by pairing its rows in order with the dated source.
+
+An extract exported from the daily car-park table (lot, cars, year and day
+type, in the source's order, without the date) can only be re-dated by
+position.  Both sides get a distributed ordinal; the named columns must agree
+at every position (checked first), then the source's date is attached.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hourweave.operators.ordinal import alignment_report, check_alignment, with_ordinal
+
+
+def restore_by_position(source: DataFrame, source_order: list[str], extract: DataFrame, extract_order: list[str],
+                        compare: list[str], carry: list[str], strict: bool = True) -> DataFrame:
+    """The extract's rows with ``carry`` columns from the source row at the same position."""
+    a = with_ordinal(source, source_order)
+    b = with_ordinal(extract, extract_order)
+    report = alignment_report(a, b, "ordinal", compare)
+    if strict:
+        check_alignment(report)
+    return b.join(a.select("ordinal", *carry), "ordinal", "left").orderBy("ordinal")
