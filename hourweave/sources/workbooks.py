@@ -134,8 +134,9 @@ def scan_workbooks(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER
     ).where(F.col("hours") == len(WORKBOOK_HOURS)).drop("hours")
 
     wanted = sites.select(F.col("site"), squeeze(F.col("site")).alias("site_key"))
+    # The site list grows with the registry, so adaptive execution decides whether to broadcast it.
     site_cells = cells.select("path", "sheet", "row_pos", "col", squeeze(F.col("text")).alias("site_key")).join(
-        F.broadcast(wanted), "site_key"
+        wanted, "site_key"
     )
     found = site_cells.join(headers, ["path", "sheet"]).where(F.col("row_pos") > F.col("header_pos"))
     best = found.groupBy("path", "site").agg(
