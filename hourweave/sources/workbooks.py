@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourweave.sources.scratch import materialize
+
 # Hours the hourly table must carry, as written in the header row ("06시" or "6시").
 WORKBOOK_HOURS = list(range(6, 24))
 # Header rows tried per sheet, counted from the sheet's first non-empty row.
@@ -149,8 +151,11 @@ def workbook_site_totals(cells: DataFrame, sites: DataFrame, header_rows: int =
     """Month by hour totals ``(year, month, site, hour, total)`` for each wanted site found in each monthly workbook.
 
     Hour cells that are empty or not numbers count as 0, as do hours the
-    site's rows leave blank; every found site gets all 18 hours.
+    site's rows leave blank; every found site gets all 18 hours.  The cell
+    table is read five times, so it is decoded once and kept in the shared
+    checkpoint folder.
     """
+    cells = materialize(cells)
     months = workbook_months(cells)
     picks = scan_workbooks(cells.join(months.select("path"), "path"), sites, header_rows)
 
