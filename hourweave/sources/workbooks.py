@@ -179,3 +179,31 @@ def workbook_site_totals(cells: DataFrame, sites: DataFrame, header_rows: int =
         values, ["path", "sheet", "row_pos", "col"], "left"
     ).groupBy("path", "site", "hour").agg(F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("total"))
     return summed.join(months, "path").select("year", "month", "site", "hour", "total")
+
+
+
+def workbook_gaps(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER_ROWS) -> DataFrame:
+    """What the monthly extract lacks: ``(year, month, problem, found, wanted, found_sites)``, empty when whole.
+
+    ``no workbook`` marks a month of a year with workbooks that has no file;
+    ``site not found`` marks a month whose workbook holds fewer wanted sites
+    in a qualifying table than were asked for (``found_sites`` lists the ones
+    it does hold).  Either way totals would be missing, so a pipeline fails on
+    a non-empty report instead of writing a short year.
+    """
+    months = workbook_months(cells)
+    calendar = months.select("year").distinct().select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    absent = calendar.join(months, ["year", "month"], "left_anti").select(
+        "year", "month", F.lit("no workbook").alias("problem"), F.lit(0).cast("long").alias("found"))
+    picks = scan_workbooks(cells.join(months.select("path"), "path"), sites, header_rows)
+    found = picks.join(months, "path").groupBy("year", "month").agg(
+        F.count_distinct("site").alias("found"), F.sort_array(F.collect_set("site")).alias("found_sites"))
+    short = months.join(found, ["year", "month"], "left").select(
+        "year", "month", F.lit("site not found").alias("problem"), F.coalesce("found", F.lit(0)).cast("long").alias("found"),
+        "found_sites")
+    # One-row aggregate attached on a constant key.
+    wanted = sites.agg(F.count_distinct("site").alias("wanted")).withColumn("_k", F.lit(1))
+    report = absent.withColumn("found_sites", F.array().cast("array<string>")).unionByName(short)
+    report = report.withColumn("_k", F.lit(1)).join(wanted, "_k").drop("_k")
+    keep = (F.col("problem") == "no workbook") | (F.col("found") < F.col("wanted"))
+    return report.where(keep).select("year", "month", "problem", "found", "wanted", "found_sites")

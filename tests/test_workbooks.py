@@ -8,7 +8,7 @@ import zipfile
 import pytest
 from pyspark.sql import SparkSession
 
-from hourweave.sources.workbooks import scan_workbooks, workbook_cells, workbook_site_totals, xlsx_cells
+from hourweave.sources.workbooks import scan_workbooks, workbook_cells, workbook_gaps, workbook_site_totals, xlsx_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -127,3 +127,12 @@ def test_totals_match_brute_force(spark, folder):
         want[(1, "Bridge B", h)] = 100.0
         want[(2, "Bridge A", h)] = 5.0
     assert got == want
+
+
+def test_gaps_report_missing_months_and_sites(spark, folder):
+    sites = spark.createDataFrame([("Bridge A",), ("Bridge B",)], "site string")
+    rows = {(r.month, r.problem, r.found, r.wanted, tuple(r.found_sites))
+            for r in workbook_gaps(workbook_cells(spark, folder), sites).collect()}
+    assert (2, "site not found", 1, 2, ("Bridge A",)) in rows
+    assert {m for m, p, *_ in rows if p == "no workbook"} == set(range(3, 13))
+    assert len(rows) == 11
