@@ -17,7 +17,7 @@ from hourweave.functions.weather import WET_CODES_WIDE, class_3, regroup
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson
 from hourweave.plans import common as C
-from hourweave.plans.reference_sql import PACKED_DATE, PARKING_DAILY_ROWS, TRIM
+from hourweave.plans.reference_sql import LOOSE_DATE, PACKED_DATE, PARKING_DAILY_ROWS, SLOT_TS, TRIM
 from hourweave.plans.subway import STATION_KEY_SQL
 from hourweave.sources.sinks import write_partitioned, write_table
 from hourweave.sources.tables import read_table
@@ -370,3 +370,21 @@ m AS (SELECT stop, month, CAST(right(col, 2) AS INTEGER) AS hour, sum(coalesce(v
       FROM u WHERE month IS NOT NULL GROUP BY ALL)
 SELECT stop, hour, avg(riders) AS mean_riders FROM m GROUP BY ALL
 """
+
+MISSING_FLOW_DATES_SQL = f"""
+WITH reg AS (
+  SELECT site_id, source, site_name, CASE WHEN source = 'subway' THEN line END AS line,
+         CASE source WHEN 'subway' THEN {STATION_KEY_SQL.format(c='site_name')} WHEN 'traffic' THEN {TRIM.format(c='site_name')}
+                     ELSE site_name END AS match
+  FROM site_registry WHERE source IN ('subway', 'traffic', 'parking_daily', 'parking_hourly')
+), seen AS (
+  SELECT 'subway' AS source, {STATION_KEY_SQL.format(c='station')} AS match, line, ride_date AS date FROM subway_counts
+  UNION SELECT 'traffic', {TRIM.format(c='site')}, NULL, {PACKED_DATE.format(c='count_date')} FROM road_traffic
+  UNION SELECT 'parking_daily', lot, NULL, {LOOSE_DATE.format(c='usage_date')} FROM parking_daily
+  UNION SELECT 'parking_hourly', lot, NULL, CAST({SLOT_TS.format(c='slot_text')} AS DATE) FROM parking_hourly
+), span AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))
+SELECT site_id, source, site_name, span.date AS missing_date
+FROM reg, span
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.source = reg.source AND s.match = reg.match
+                  AND s.line IS NOT DISTINCT FROM reg.line AND s.date = span.date)
+"""

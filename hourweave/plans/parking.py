@@ -11,7 +11,8 @@ from hourweave.operators.occupancy import free_bounded, free_cumulative
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson
 from hourweave.plans import common as C
-from hourweave.plans.reference_sql import HOLIDAYS, PARKING_CELLS, PARKING_DAILY_ROWS
+from hourweave.plans.reference_sql import HOLIDAYS, PACKED_DATE, PARKING_CELLS, PARKING_DAILY_ROWS, SLOT_TS, TRIM
+from hourweave.plans.subway import STATION_KEY_SQL
 from hourweave.sources.sinks import write_partitioned
 from hourweave.sources.tables import read_table
 
@@ -133,3 +134,16 @@ SELECT date, district_code, lot, cars, usage_time,
 FROM pd_rows LEFT JOIN hol ON pd_rows.date = hol.day
 WHERE date IS NOT NULL AND district_code IS NOT NULL
 """
+
+DATE_COVERAGE_BY_DAY_TYPE_SQL = f"""
+WITH {HOLIDAYS}, d AS (
+  SELECT 'subway' AS source, {STATION_KEY_SQL.format(c='station')} AS site, ride_date AS date FROM subway_counts
+  UNION
+  SELECT 'traffic', {TRIM.format(c='site')}, {PACKED_DATE.format(c='count_date')} FROM road_traffic
+  UNION
+  SELECT 'parking_hourly', lot, CAST({SLOT_TS.format(c='slot_text')} AS DATE) FROM parking_hourly
+)
+SELECT source, site, CASE WHEN isodow(date) >= 6 OR hol.day IS NOT NULL THEN 'rest' ELSE 'work' END AS day_type,
+       CAST(isodow(date) - 1 AS INTEGER) AS weekday_num, count(*) AS days
+FROM d LEFT JOIN hol ON d.date = hol.day WHERE date IS NOT NULL GROUP BY ALL
+"""
