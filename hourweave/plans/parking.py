@@ -147,3 +147,22 @@ SELECT source, site, CASE WHEN isodow(date) >= 6 OR hol.day IS NOT NULL THEN 're
        CAST(isodow(date) - 1 AS INTEGER) AS weekday_num, count(*) AS days
 FROM d LEFT JOIN hol ON d.date = hol.day WHERE date IS NOT NULL GROUP BY ALL
 """
+
+FREE_SHARE_BOUNDED_SQL = f"""
+WITH RECURSIVE {PARKING_CELLS.strip()}, r AS (
+  SELECT lot, date, hour, cars_in, cars_out, row_number() OVER (PARTITION BY lot, date ORDER BY hour) AS rn,
+         first_value(capacity) OVER (PARTITION BY lot, date ORDER BY hour
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cap
+  FROM cells WHERE hour BETWEEN 7 AND 23
+), f AS (
+  SELECT lot, date, hour, rn, cap,
+         CASE WHEN hour = 7 THEN cap ELSE least(cap, greatest(0, cap + cars_out - cars_in)) END AS free
+  FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.lot, r.date, r.hour, r.rn, r.cap, least(r.cap, greatest(0, f.free + r.cars_out - r.cars_in))
+  FROM f JOIN r ON r.lot = f.lot AND r.date = f.date AND r.rn = f.rn + 1
+)
+SELECT lot, date, hour, CAST(free AS BIGINT) AS free,
+       CASE WHEN cap IS NULL OR cap = 0 THEN 0.0 ELSE free / cap END AS free_share
+FROM f
+"""

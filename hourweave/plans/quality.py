@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourweave.functions.text import trim_unicode
 from hourweave.plans import common as C
+from hourweave.plans.reference_sql import SLOT_TS, TRIM
 from hourweave.sources.tables import read_table
 
 
@@ -48,3 +49,32 @@ def flow_domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# Reference SQL (DuckDB dialect).
+FLOW_DOMAIN_REPORT_SQL = f"""
+WITH sh AS (
+  SELECT DISTINCT CASE col WHEN 'slot_before_06' THEN 5 WHEN 'slot_after_24' THEN 24 ELSE CAST(substr(col, 6) AS INTEGER) END AS h
+  FROM (SELECT * FROM subway_counts UNPIVOT (v FOR col IN (COLUMNS('^slot_'))))
+), th AS (
+  SELECT DISTINCT CAST(substr(col, 2) AS INTEGER) AS h FROM (SELECT * FROM road_traffic UNPIVOT (v FOR col IN (COLUMNS('^h\\d\\d$'))))
+), bh AS (
+  SELECT DISTINCT CAST(right(col, 2) AS INTEGER) AS h FROM (SELECT * FROM bus_monthly UNPIVOT (v FOR col IN (COLUMNS('^(board|alight)_'))))
+), ph AS (
+  SELECT DISTINCT hour({SLOT_TS.format(c='slot_text')}) AS h FROM parking_hourly
+  WHERE {SLOT_TS.format(c='slot_text')} IS NOT NULL AND (cars_in IS NOT NULL OR cars_out IS NOT NULL)
+), labels AS (
+  SELECT 'subway' AS source, string_agg(DISTINCT l, '|' ORDER BY l) AS labels
+  FROM (SELECT {TRIM.format(c='direction')} AS l FROM subway_counts)
+  UNION ALL
+  SELECT 'traffic', string_agg(DISTINCT l, '|' ORDER BY l) FROM (SELECT {TRIM.format(c='direction')} AS l FROM road_traffic)
+  UNION ALL SELECT 'bus', 'alight|board'
+  UNION ALL SELECT 'parking_hourly', 'in|out'
+), hours AS (
+  SELECT 'subway' AS source, h FROM sh UNION ALL SELECT 'traffic', h FROM th
+  UNION ALL SELECT 'bus', h FROM bh UNION ALL SELECT 'parking_hourly', h FROM ph
+)
+SELECT labels.source, labels, CAST(min(h) AS INTEGER) AS min_hour, CAST(max(h) AS INTEGER) AS max_hour,
+       count(h) AS hours
+FROM labels LEFT JOIN hours ON labels.source = hours.source GROUP BY labels.source, labels
+"""
