@@ -90,6 +90,9 @@ def read_csv_groups(spark: SparkSession, paths: str | list[str], charsets: tuple
             bad.append(r.path)
         else:
             groups.setdefault((r.charset, r.header), []).append(r.path)
+    if any(JVM_CHARSETS.get(cs, cs) not in ("UTF-8", "US-ASCII", "ISO-8859-1") for cs, _ in groups):
+        # Spark 4 accepts only Unicode and Latin charsets unless the full JVM set is enabled.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     out = []
     for (cs, header), files in sorted(groups.items()):
         df = (spark.read.option("header", True).option("encoding", JVM_CHARSETS.get(cs, cs))
@@ -138,3 +141,41 @@ def subway_exports_long(spark: SparkSession, paths: str | list[str], charsets: t
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.withColumn("station_key", station_key(F.col("raw_station")))
+
+
+def read_any(spark: SparkSession, paths: list[str], charsets: tuple[str, ...] = ("utf-8-sig", "cp949", "euc-kr")) -> DataFrame:
+    """One table from files of mixed formats, chosen by extension, with ``source_file``.
+
+    ``.parquet`` is read natively, ``.csv`` per charset group (first charset
+    that decodes strictly), ``.xlsx`` from its first sheet with the first row
+    as header; frames are united by column name, missing columns as NULL.  CSV
+    and workbook columns are text, and Parquet columns too when other formats
+    are mixed in; other extensions are refused.
+    """
+    from hourweave.sources.workbooks import first_sheet_table, workbook_cells
+
+    kinds = {"parquet": [], "csv": [], "xlsx": []}
+    for p in paths:
+        ext = p.rsplit(".", 1)[-1].lower() if "." in p.rsplit("/", 1)[-1] else ""
+        if ext not in kinds:
+            raise ValueError(f"unsupported file type: {p}")
+        kinds[ext].append(p)
+    frames = []
+    if kinds["parquet"]:
+        frames.append(spark.read.parquet(*kinds["parquet"]).withColumn("source_file", F.col("_metadata.file_path")))
+    if kinds["csv"]:
+        groups, bad = read_csv_groups(spark, kinds["csv"], charsets)
+        if bad:
+            raise ValueError(f"no charset decodes: {sorted(bad)}")
+        frames += [df for _, _, df in groups]
+    if kinds["xlsx"]:
+        frames.append(first_sheet_table(workbook_cells(spark, kinds["xlsx"])))
+    if not frames:
+        raise ValueError("no files given")
+    if kinds["parquet"] and len(frames) > 1:
+        # Text formats carry no types, so mixed inputs meet as text.
+        frames[0] = frames[0].select(*[F.col(c).cast("string").alias(c) for c in frames[0].columns])
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -207,3 +207,16 @@ def workbook_gaps(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER_
     report = report.withColumn("_k", F.lit(1)).join(wanted, "_k").drop("_k")
     keep = (F.col("problem") == "no workbook") | (F.col("found") < F.col("wanted"))
     return report.where(keep).select("year", "month", "problem", "found", "wanted", "found_sites")
+
+
+def first_sheet_table(cells: DataFrame) -> DataFrame:
+    """Each workbook's first sheet as a table: its first non-empty row names the columns, all values text.
+
+    One output row per later non-empty row, with ``source_file``.  The header
+    names come from the data, so the pivot lists them first (one small
+    aggregation); cells under an unnamed column are dropped.
+    """
+    first = cells.where(F.col("sheet") == 0)
+    names = first.where(F.col("row_pos") == 0).select("path", "col", F.trim("text").alias("name"))
+    body = first.where(F.col("row_pos") > 0).join(names, ["path", "col"])
+    return body.groupBy(F.col("path").alias("source_file"), "row_pos").pivot("name").agg(F.first("text")).drop("row_pos")

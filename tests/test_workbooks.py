@@ -1,61 +1,14 @@
 """Monthly workbook scan: header detection, site column choice and totals against a brute-force count."""
 
-import io
 import os
 import tempfile
-import zipfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from hourweave.sources.workbooks import scan_workbooks, workbook_cells, workbook_gaps, workbook_site_totals, xlsx_cells
-
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-
-def letters(i):
-    s = ""
-    i += 1
-    while i:
-        i, r = divmod(i - 1, 26)
-        s = chr(65 + r) + s
-    return s
-
-
-def workbook(sheets):
-    """A workbook with shared strings, from ``[(name, {row_number: [values]})]``; None leaves a cell empty."""
-    strings, index = [], {}
-    sheet_xml = []
-    for _, rows in sheets:
-        parts = []
-        for r, values in sorted(rows.items()):
-            cells = []
-            for c, v in enumerate(values):
-                if v is None:
-                    continue
-                ref = f"{letters(c)}{r}"
-                if isinstance(v, str):
-                    if v not in index:
-                        index[v] = len(strings)
-                        strings.append(v)
-                    cells.append(f'<c r="{ref}" t="s"><v>{index[v]}</v></c>')
-                else:
-                    cells.append(f'<c r="{ref}"><v>{v}</v></c>')
-            parts.append(f'<row r="{r}">{"".join(cells)}</row>')
-        sheet_xml.append(f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(parts)}</sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        tags = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, (n, _) in enumerate(sheets, 1))
-        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{tags}</sheets></workbook>')
-        rels = "".join(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(sheets) + 1))
-        zf.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{rels}</Relationships>")
-        sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
-        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{sst}</sst>')
-        for i, xml in enumerate(sheet_xml, 1):
-            zf.writestr(f"xl/worksheets/sheet{i}.xml", xml)
-    return buf.getvalue()
+from xlsx_builder import workbook
 
+from hourweave.sources.workbooks import scan_workbooks, workbook_cells, workbook_gaps, workbook_site_totals, xlsx_cells
 
 HOURS = [f"{h:02d}시" for h in range(6, 24)]
 
