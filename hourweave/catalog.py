@@ -103,6 +103,8 @@ ORACLES = {
     "stay_profile": parking.STAY_PROFILE_SQL,
     "free_spaces_cumulative": parking.FREE_SPACES_CUMULATIVE_SQL,
     "parking_daily_by_year": parking.PARKING_DAILY_BY_YEAR_SQL,
+    "festival_dates": calendar.FESTIVAL_DATES_SQL,
+    "district_calendar": calendar.DISTRICT_CALENDAR_SQL,
     "free_share_bounded": parking.FREE_SHARE_BOUNDED_SQL,
     "flow_domain_report": quality.FLOW_DOMAIN_REPORT_SQL,
     "date_coverage_by_day_type": parking.DATE_COVERAGE_BY_DAY_TYPE_SQL,

@@ -100,3 +100,45 @@ def district_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         rest_or_work(F.col("date"), F.col("is_holiday")).alias("day_type"),
         "is_holiday", "is_rally", "is_outlier", "is_festival", day_class.alias("day_class"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+_PIECES_SQL = """
+p AS (
+  SELECT festival_id, district_name, year,
+         unnest(regexp_split_to_array(regexp_replace(regexp_replace(period_text, '\\([^)]*\\)', '', 'g'),
+                                                     '[\\s\\p{Z}]+', '', 'g'), '[/,]')) AS piece
+  FROM festivals
+), g AS (
+  SELECT festival_id, district_name, year,
+         regexp_extract(piece, '^(\\d{1,2})\\.(\\d{1,2})\\.*(~(\\d{1,2})\\.(\\d{1,2})\\.*)?$', ['m1', 'd1', 'r', 'm2', 'd2']) AS x
+  FROM p WHERE regexp_full_match(piece, '(\\d{1,2})\\.(\\d{1,2})\\.*(~(\\d{1,2})\\.(\\d{1,2})\\.*)?')
+), d AS (
+  SELECT festival_id, district_name,
+         make_date(year, CAST(x.m1 AS INTEGER), CAST(x.d1 AS INTEGER)) AS s,
+         make_date(year, CAST(coalesce(nullif(x.m2, ''), x.m1) AS INTEGER), CAST(coalesce(nullif(x.d2, ''), x.d1) AS INTEGER)) AS e
+  FROM g
+), fd AS (
+  SELECT DISTINCT festival_id, district_name, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS festival_date
+  FROM d WHERE s <= e
+)"""
+
+FESTIVAL_DATES_SQL = f"WITH {_PIECES_SQL.strip()} SELECT * FROM fd"
+
+DISTRICT_CALENDAR_SQL = f"""
+WITH {_PIECES_SQL.strip()},
+span AS (SELECT district_code, CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS date
+         FROM districts),
+k AS (SELECT day, bool_or(kind = 'holiday') AS h, bool_or(kind = 'rally') AS r, bool_or(kind = 'outlier') AS o
+      FROM calendar_days GROUP BY day),
+f AS (SELECT DISTINCT district_code, festival_date FROM fd JOIN districts USING (district_name))
+SELECT span.district_code, span.date, CAST(isodow(span.date) - 1 AS INTEGER) AS weekday_num,
+       CASE WHEN isodow(span.date) >= 6 OR coalesce(k.h, false) THEN 'rest' ELSE 'work' END AS day_type,
+       coalesce(k.h, false) AS is_holiday, coalesce(k.r, false) AS is_rally, coalesce(k.o, false) AS is_outlier,
+       f.festival_date IS NOT NULL AS is_festival,
+       CASE WHEN f.festival_date IS NOT NULL THEN 'festival_' ELSE '' END
+         || CASE WHEN isodow(span.date) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_class
+FROM span
+LEFT JOIN k ON k.day = span.date
+LEFT JOIN f ON f.district_code = span.district_code AND f.festival_date = span.date
+"""

@@ -382,9 +382,11 @@ WITH reg AS (
   UNION SELECT 'traffic', {TRIM.format(c='site')}, NULL, {PACKED_DATE.format(c='count_date')} FROM road_traffic
   UNION SELECT 'parking_daily', lot, NULL, {LOOSE_DATE.format(c='usage_date')} FROM parking_daily
   UNION SELECT 'parking_hourly', lot, NULL, CAST({SLOT_TS.format(c='slot_text')} AS DATE) FROM parking_hourly
-), span AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))
-SELECT site_id, source, site_name, span.date AS missing_date
-FROM reg, span
-WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.source = reg.source AND s.match = reg.match
-                  AND s.line IS NOT DISTINCT FROM reg.line AND s.date = span.date)
+), span AS (
+  SELECT *, CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS date FROM reg
+)
+SELECT site_id, source, site_name, date AS missing_date
+FROM span
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.source = span.source AND s.match = span.match
+                  AND s.line IS NOT DISTINCT FROM span.line AND s.date = span.date)
 """
