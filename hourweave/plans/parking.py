@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourweave.functions.calendar import WEEKDAY_NAMES, weekday_name, weekend_or_weekday
 from hourweave.functions.text import station_key
 from hourweave.operators.occupancy import free_bounded, free_cumulative
 from hourweave.operators.scaling import minmax_over
-from hourweave.operators.stats import pearson
+from hourweave.operators.stats import pearson_over
 from hourweave.plans import common as C
 from hourweave.plans.reference_sql import HOLIDAYS, PACKED_DATE, PARKING_CELLS, PARKING_DAILY_ROWS, SLOT_TS, TRIM
 from hourweave.plans.subway import STATION_KEY_SQL
@@ -53,14 +53,14 @@ def availability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in MEASURES])),
     )
     med = long.groupBy("lot", "measure", "group", "hour").agg(F.median("v").alias("median"))
+    # The work curve and the correlations are windows over one lot's curves
+    # (at most 9 x 24 rows), so the fact rows are read and shuffled once.
     scaled = minmax_over(med, ["lot", "measure"], "median", "scaled")
-    work = med.where(F.col("group") == "work").select("lot", "measure", "hour", F.col("median").alias("_work"))
-    corr = med.where(F.col("group").isin(WEEKDAY_NAMES)).join(work, ["lot", "measure", "hour"]).groupBy(
-        "lot", "measure", "group"
-    ).agg(pearson(F.col("median"), F.col("_work")).alias("corr_to_work"))
-    return scaled.join(corr, ["lot", "measure", "group"], "left").select(
-        "lot", "measure", "group", "hour", "median", "scaled", "corr_to_work"
-    )
+    work = F.max(F.when(F.col("group") == "work", F.col("median"))).over(Window.partitionBy("lot", "measure", "hour"))
+    with_work = scaled.withColumn("_work", work)
+    r = pearson_over(F.col("median"), F.col("_work"), Window.partitionBy("lot", "measure", "group"))
+    corr = F.when(F.col("lot").isNotNull() & F.col("group").isin(WEEKDAY_NAMES), r)
+    return with_work.select("lot", "measure", "group", "hour", "median", "scaled", corr.alias("corr_to_work"))
 
 
 def profile_scaled_to_prior_year(spark: SparkSession, data_dir: str, year: int = 2024, prior: int = 2023) -> DataFrame:

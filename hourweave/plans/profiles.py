@@ -59,8 +59,8 @@ def directional_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame
     pooled = both.where(F.col("i").isNotNull() & F.col("o").isNotNull()).select(
         "district_code", "site", "day_type", F.lit("pooled").alias("direction"), "hour", ((F.col("i") + F.col("o")) / 2).alias("m")
     )
-    allm = per_site.select("district_code", "site", "day_type", "direction", "hour", "m").unionByName(pooled)
-    return allm.groupBy("district_code", "day_type", "direction", "hour").agg(F.median("m").alias("value"))
+    all_medians = per_site.select("district_code", "site", "day_type", "direction", "hour", "m").unionByName(pooled)
+    return all_medians.groupBy("district_code", "day_type", "direction", "hour").agg(F.median("m").alias("value"))
 
 
 EVENT_SERIES = ["event", "mean", "max", "median", "min"]
