@@ -8,14 +8,14 @@ pre-aggregated daily tables, never on raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourweave.functions.dates import loose_date
 from hourweave.functions.text import station_key, trim_unicode
 from hourweave.functions.weather import WET_CODES_WIDE, class_3, regroup
 from hourweave.operators.scaling import minmax_over
-from hourweave.operators.stats import pearson
+from hourweave.operators.stats import pearson, pearson_over
 from hourweave.plans import common as C
 from hourweave.plans.reference_sql import LOOSE_DATE, PACKED_DATE, PARKING_DAILY_ROWS, SLOT_TS, TRIM
 from hourweave.plans.subway import STATION_KEY_SQL
@@ -72,10 +72,11 @@ def subway_vs_parking_by_weekday(spark: SparkSession, data_dir: str) -> DataFram
     """Weekday sums of subway riders and car-park usage, scaled, with their seven-point correlation."""
     overlap = daily_overlap(district_daily_subway(spark, data_dir), "subway", spark, data_dir)
     out = _weekday_compare(overlap, "subway")
-    corr = out.groupBy("district_code").agg(pearson(F.col("parking_sum"), F.col("subway_sum")).alias("corr_7pt"))
-    return out.join(corr, "district_code").select(
+    # A window over each district's seven weekday rows, so the sums are computed once.
+    corr = pearson_over(F.col("parking_sum"), F.col("subway_sum"), Window.partitionBy("district_code"))
+    return out.select(
         "district_code", F.col("weekday_num").cast("int"), F.col("subway_sum").cast("bigint"),
-        F.col("parking_sum").cast("bigint"), "days", "subway_scaled", "parking_scaled", "corr_7pt",
+        F.col("parking_sum").cast("bigint"), "days", "subway_scaled", "parking_scaled", corr.alias("corr_7pt"),
     )
 
 

@@ -52,14 +52,17 @@ def directional_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame
         "day_type", F.when(F.weekday("date") >= 5, "weekend").otherwise("weekday")
     )
     per_site = cells.groupBy("district_code", "site", "day_type", "direction", "hour").agg(F.avg("value").alias("m"))
+    # Each site-hour holds one mean per direction label (a handful), gathered
+    # so the pooled mean is added beside them without a second pass.
     both = per_site.groupBy("district_code", "site", "day_type", "hour").agg(
+        F.collect_list(F.struct("direction", "m")).alias("ms"),
         F.max(F.when(F.col("direction") == "in", F.col("m"))).alias("i"),
         F.max(F.when(F.col("direction") == "out", F.col("m"))).alias("o"),
     )
-    pooled = both.where(F.col("i").isNotNull() & F.col("o").isNotNull()).select(
-        "district_code", "site", "day_type", F.lit("pooled").alias("direction"), "hour", ((F.col("i") + F.col("o")) / 2).alias("m")
-    )
-    all_medians = per_site.select("district_code", "site", "day_type", "direction", "hour", "m").unionByName(pooled)
+    pooled = F.struct(F.lit("pooled").alias("direction"), ((F.col("i") + F.col("o")) / 2).alias("m"))
+    has_pooled = F.col("i").isNotNull() & F.col("o").isNotNull()
+    means = F.when(has_pooled, F.concat(F.col("ms"), F.array(pooled))).otherwise(F.col("ms"))
+    all_medians = both.select("district_code", "day_type", "hour", F.inline(means))
     return all_medians.groupBy("district_code", "day_type", "direction", "hour").agg(F.median("m").alias("value"))
 
 
