@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourweave.operators.logistic import fit_counts, probabilities
 from hourweave.operators.occupancy import free_bounded, free_cumulative
 from hourweave.operators.scaling import minmax_over, shares_over
-from hourweave.operators.stats import pearson
+from hourweave.operators.stats import pearson, pearson_over
 from hourweave.plans.conditions import _split, metrics_from_scores
 from hourweave.plans.signals import score_against
 
@@ -56,6 +57,24 @@ def test_free_share_zero_capacity(spark):
     assert got == [0.0, 0.0]
 
 
+def test_pearson_over_equals_grouped_pearson(spark):
+    rows = [("a", 1.0, 2.0), ("a", 2.0, 4.5), ("a", 3.0, None), ("a", 4.0, 7.0), ("a", None, 1.0),
+            ("b", 1.0, 3.0), ("b", 2.0, 3.0), ("b", 3.0, 3.0),
+            ("c", 1.0, 2.0),
+            ("d", 5.0, 1.0), ("d", 3.0, 2.0), ("d", 1.0, 4.0), ("d", 1.0, 4.0)]
+    df = spark.createDataFrame(rows, "k string, y double, x double")
+    grouped = {r.k: r.r for r in df.groupBy("k").agg(pearson(F.col("y"), F.col("x")).alias("r")).collect()}
+    windowed = df.select("k", pearson_over(F.col("y"), F.col("x"), Window.partitionBy("k")).alias("r")).collect()
+    assert len(windowed) == len(rows)
+    for r in windowed:
+        if grouped[r.k] is None:
+            assert r.r is None
+        else:
+            assert math.isclose(r.r, grouped[r.k], rel_tol=1e-12)
+    assert grouped["b"] is None and grouped["c"] is None
+    assert grouped["a"] is not None and grouped["d"] < 0
+
+
 def test_pearson_null_on_constant(spark):
     df = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "x double, y double")
     assert df.agg(pearson(F.col("y"), F.col("x"))).first()[0] is None
