@@ -70,10 +70,11 @@ def profile_scaled_to_prior_year(spark: SparkSession, data_dir: str, year: int =
     med = cells.groupBy("lot", "day_type", F.year("date").alias("year"), "hour").agg(
         F.median("cars_in").alias("median")
     )
-    rng = med.where(F.col("year") == prior).groupBy("lot", "day_type").agg(
-        F.min("median").alias("lo"), F.max("median").alias("hi")
-    )
-    cur = med.where(F.col("year") == year).join(rng, ["lot", "day_type"], "left")
+    # The prior-year range is a window over one lot's curves (two years x 24 hours).
+    w = Window.partitionBy("lot", "day_type")
+    prior_median = F.when(F.col("lot").isNotNull() & (F.col("year") == prior), F.col("median"))
+    ranged = med.withColumn("lo", F.min(prior_median).over(w)).withColumn("hi", F.max(prior_median).over(w))
+    cur = ranged.where(F.col("year") == year)
     value = F.when(F.col("hi") != F.col("lo"), (F.col("median") - F.col("lo")) / (F.col("hi") - F.col("lo")))
     return cur.select("lot", "day_type", "hour", F.col("median").alias("median_2024"), value.alias("value"))
 
