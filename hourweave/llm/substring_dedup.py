@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourweave.llm.arrow_text import slices, utf8
-from hourweave.llm.stored import stored
+from hourweave.llm.stored import Stored, stored
 from hourweave.sources.tables import read_table
 
 _BASE = 0x9E3779B97F4A7C15
@@ -164,12 +164,13 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     null or empty text has no words; an empty table gives an empty result.
     """
     texts = documents.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    everywhere = stored(paths(texts, window, max(1, window // 3)), "paths")
-    meeting = (
-        everywhere.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))
-        .where("n > 1").select("anchor", "branches")
+    everywhere = Stored(paths(texts, window, max(1, window // 3)), "paths")
+    meeting = stored(  # written, so that the join below can split an anchor that very many paths have
+        everywhere.table.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))
+        .where("n > 1").select("anchor", "branches"), "meeting-anchors",
     )
-    shared = stored(everywhere.join(meeting, "anchor"), "shared-paths")
+    shared = stored(everywhere.table.join(meeting, "anchor"), "shared-paths")
+    everywhere.remove()
     compact = stored(
         shared.groupBy("path").agg(
             (F.count("*") > 1).alias("repeated"), F.first("branches").alias("branches"),
