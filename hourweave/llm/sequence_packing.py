@@ -42,7 +42,7 @@ def token_pieces(documents: DataFrame, path: str, capacity: int, end: int) -> Da
         encode, last = encoder(path).encode, end.to_bytes(4, "little")
         for part in slices(batches, "text"):
             columns: tuple[list, ...] = ([], [], [], [], [])
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode([t.decode() for t in utf8(part.column("text"))])):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(utf8(part.column("text")))):
                 ids += last
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]

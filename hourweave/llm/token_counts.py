@@ -29,7 +29,7 @@ def count_tokens(documents: DataFrame, path: str) -> DataFrame:
         encode = encoder(path).encode
         for part in slices(batches, "text"):
             texts = utf8(part.column("text"))
-            tokens = [len(ids) // 4 for ids in encode([t.decode() for t in texts])]
+            tokens = [len(ids) // 4 for ids in encode(texts)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],

@@ -5,20 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
-#: Parts in a generation of a worker's memory; when one is full, the one before it is forgotten.
-REMEMBERED = 350_000
-#: Strings encoded in one call, which bounds what the library builds at once.
-BATCH = 1_000
+#: Longer texts are encoded in parts of about so many characters, where they can be cut safely.
+LONG = 1 << 20
 
-_CROWDED = re.compile(r" \s|\s ")
+#: How byte-level tokenizers split text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space after a visible character and before another: a new word starts there, whatever stands around it.
 _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-#: Punctuation that may end a word: byte-level tokenizers never join it to the letters before it.
-_TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\n"
+#: UTF-8 bytes of characters up to U+024F, on whose classes all Unicode versions agree.
+_SETTLED = bytes(range(0xCA))
 
 
 def tokenizer_path(name: str) -> str:
@@ -26,107 +26,74 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def split_safely(text: str) -> list[str]:
-    """Cut a text at single spaces between visible characters; each cut space belongs to the part after it.
+def split_safely(text: str, limit: int = LONG) -> Iterator[str]:
+    """Cut a text at the first safe boundary after every ``limit`` characters; the space stays with what follows."""
+    at = 0
+    while len(text) - at > limit and (cut := _BOUNDARY.search(text, at + limit)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
 
-    Byte-level tokenizers start a new word at such a space whatever stands
-    around it, so the parts have the same tokens alone as in the text.
-    """
-    return _BOUNDARY.split(text) if _CROWDED.search(text) else text.split(" ")
 
+def _merger(path: str):
+    """The tokenizer of a byte-level ``.json`` file in tiktoken, which encodes several times as fast.
+
+    None if the file asks for more than byte-pair merges in the order of the
+    ids, so that the two could differ.
+    """
+    import tiktoken
+    from tokenizers.pre_tokenizers import ByteLevel
 
-def _cuts_at_spaces(path: str) -> bool:
     with open(path, encoding="utf-8") as file:
         setup = json.load(file)
-    words = setup["pre_tokenizer"] or {}
-    return (
-        setup["normalizer"] is None and words.get("type") == "ByteLevel" and words.get("use_regex", True)
-        and not words["add_prefix_space"] and setup["truncation"] is None and setup["padding"] is None
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] or not re.search(r"[^\W\d_]", t["content"]) for t in setup["added_tokens"])
-    )
+    model, split = setup["model"], setup["pre_tokenizer"] or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+    marked = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in setup["added_tokens"])
+    if not plain or marked or any(setup[k] for k in ("normalizer", "truncation", "padding")) or model.get("ignore_merges") or model.get("dropout"):
+        return None
+    pairs = ["".join(pair) if isinstance(pair, list) else pair.replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][pair] for pair in pairs]
+    if ids != sorted(set(ids)):
+        return None
+    # The file writes each byte as a printable character: itself, or the next free one from 256 on.
+    shown = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(byte[c] for c in token): model["vocab"][token] for token in [*byte, *pairs]}
+    special = {t["content"]: t["id"] for t in setup["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Encoder:
-    """Encodes lists of texts into little-endian unsigned 32-bit ids, without added special tokens.
+    """Encodes UTF-8 texts into little-endian unsigned 32-bit ids, without added special tokens.
 
-    ``.json`` files are read by tokenizers and ``.model`` files by
-    sentencepiece; special strings inside texts are treated as the library
-    does by default.  Where the tokenizer allows it, texts are cut at safe
-    boundaries and each distinct part is encoded once.
+    ``.json`` files are read as tokenizers reads them and ``.model`` files by
+    sentencepiece; special strings inside texts are treated as the library does
+    by default.
     """
 
     def __init__(self, path: str) -> None:
-        self.parts: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
-        self.safe = False
+        self.merger = None
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self.call = lambda texts: model.encode(texts, num_threads=1)
+            self.library = lambda texts: model.encode(texts, num_threads=1)
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
             model = Tokenizer.from_file(path)
-            self.safe = _cuts_at_spaces(path)
-            self.call = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-            self.line_feed = self.batch(["\n"])[0] if self.safe else b""
-
-    def batch(self, texts: list[str]) -> list[bytes]:
-        found: list[bytes] = []
-        for at in range(0, len(texts), BATCH):
-            found += [np.array(ids, "<u4").tobytes() for ids in self.call(texts[at:at + BATCH])]
-        return found
-
-    def words(self, words: list[str]) -> list[bytes]:
-        """Encode strings of letters after a space, many in one text with a line feed after each."""
-        found: list[bytes] = []
-        for at in range(0, len(words), BATCH):
-            some = words[at:at + BATCH]
-            ids = np.array(self.call([" " + "\n ".join(some) + "\n"])[0], "<u4")
-            ends = np.flatnonzero(ids == np.frombuffer(self.line_feed, "<u4")[0]) * 4
-            packed = ids.tobytes()
-            found += [packed[a:b] for a, b in zip([0, *(ends[:-1] + 4)], ends.tolist(), strict=True)]
-        return found
-
-    def learn(self, parts: set[str]) -> None:
-        """Remember the ids of parts that follow a space; a word and the punctuation after it stand for themselves."""
-        known, older = self.parts, self.older
-        words, tailed, whole = set(), [], []
-        for part in parts:
-            if part in older:
-                known[part] = older[part]
-                continue
-            stem = part.rstrip(_TAIL)
-            if not stem.isalpha():
-                whole.append(part)
-                continue
-            if stem != part:
-                tailed.append((part, stem, part[len(stem):]))
-            if stem not in known:
-                words.add(stem)
-        new = list(words)
-        known.update(zip(new, self.words(new)))
-        known.update(zip(whole, self.batch([" " + part for part in whole])))
-        if len(self.tails) > REMEMBERED:
-            self.tails = {}
-        tails = list({tail for _, _, tail in tailed}.difference(self.tails))
-        self.tails.update(zip(tails, self.batch(tails)))
-        for part, stem, tail in tailed:
-            known[part] = known[stem] + self.tails[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.safe:
-            return self.batch(texts)
-        cut = [split_safely(text) for text in texts]
-        firsts = self.batch([parts.pop(0) for parts in cut])
-        if len(self.parts) > REMEMBERED:
-            self.parts, self.older = {}, self.parts
-        self.learn(set(chain.from_iterable(cut)).difference(self.parts))
-        look = self.parts.__getitem__
-        return [first + b"".join(map(look, parts)) for first, parts in zip(firsts, cut)]
+            self.merger = _merger(path)
+            self.library = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merged(self, text: str) -> bytes:
+        return b"".join(self.merger.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes() for part in split_safely(text))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        quick = [self.merger is not None and not text.translate(None, _SETTLED) for text in texts]
+        rest = iter(self.library([text.decode() for text, q in zip(texts, quick) if not q]))
+        return [self._merged(text.decode()) if q else np.array(next(rest), "<u4").tobytes() for text, q in zip(texts, quick)]
 
 
 @lru_cache(maxsize=2)

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from hourweave.llm.sequence_packing import pack_documents
 from hourweave.llm.token_counts import count_tokens
-from hourweave.llm.tokens import Encoder, tokenizer_path
+from hourweave.llm.tokens import Encoder, split_safely, tokenizer_path
 
 ODD = [
     None, "", " ", "a", " a ", "a  b", "a   b \n  c", "x\n y", "x \ny", "\n \n b", "foo,\n\nbar", "don't it's 'll", "été,\nLa ß.",
@@ -27,7 +27,15 @@ def test_ids_equal_the_librarys(name):
     known = Tokenizer.from_file(tokenizer_path(name))
     encode = Encoder(tokenizer_path(name)).encode
     for text in texts():
-        assert np.frombuffer(encode([text or ""])[0], "<u4").tolist() == known.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(encode([(text or "").encode()])[0], "<u4").tolist() == known.encode(text or "", add_special_tokens=False).ids
+
+
+def test_long_texts_are_cut_where_tokens_stay_the_same():
+    known = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    for text in texts():
+        parts = list(split_safely(text or "", 7))
+        assert "".join(parts) == (text or "")
+        assert [i for p in parts for i in known.encode(p, add_special_tokens=False).ids] == known.encode(text or "", add_special_tokens=False).ids
 
 
 def test_counts(spark):
