@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hourweave.plans import bikes, calendar, conditions, daily, ingest, parking, profiles, proxies, quality, subway, weather
+from hourweave.plans import bikes, calendar, conditions, daily, exports, ingest, parking, profiles, proxies, quality, subway, weather
 from hourweave.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -82,6 +82,9 @@ JOBS = {
     "streaming_subway_daily_totals": stream_jobs.streaming_subway_daily_totals,
     "streaming_weather_latest": stream_jobs.streaming_weather_latest,
     "flow_domain_report": quality.flow_domain_report,
+    "restore_dates_by_position": exports.ledger_dates_restored,
+    "raw_csv_charset_ingest": exports.car_park_exports,
+    "traffic_workbook_ingest": exports.traffic_workbook_totals,
 }
 
 ORACLES = {

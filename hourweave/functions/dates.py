@@ -42,13 +42,26 @@ def loose_date(c: Column) -> Column:
     )
 
 
-# The three gate-log time formats, in the order they are tried.
-SLOT_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH", "yyyy.MM.dd'T'HH:mm")
+def wall_clock(c: Column, pattern: str, stamp: str) -> Column:
+    """A time without zone from text that matches ``pattern``, whose groups ``stamp`` puts in standard order.
+
+    Times are never read in the session's zone, where daylight saving would
+    skip or move hours; other text gives NULL.
+    """
+    return F.when(c.rlike(pattern), F.regexp_replace(c, pattern, stamp).try_cast("timestamp_ntz"))
+
+
+# The three gate-log time formats.
+SLOT_FORMATS = (
+    (r"^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)$", "$1"),
+    (r"^(\d{4}-\d\d-\d\d \d\d)$", "$1:00:00"),
+    (r"^(\d{4})\.(\d\d)\.(\d\d)T(\d\d:\d\d)$", "$1-$2-$3 $4:00"),
+)
 
 
 def slot_timestamp(c: Column) -> Column:
     """Parse a car-park slot text in any of the gate-log formats, each row on its own."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in SLOT_FORMATS])
+    return F.coalesce(*(wall_clock(c, *known) for known in SLOT_FORMATS))
 
 
 def hour_of_slot(hhmm: Column) -> Column:

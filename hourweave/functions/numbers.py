@@ -17,4 +17,4 @@ def loose_number(c: Column) -> Column:
 
 def number_or_zero(c: Column) -> Column:
     """A missing or unreadable number counts as 0."""
-    return F.coalesce(c.cast("double"), F.lit(0.0))
+    return F.coalesce(c.try_cast("double"), F.lit(0.0))

@@ -109,16 +109,20 @@ def blended_share_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly shares (06-23) per district from the mean of its raw traffic and subway profiles.
 
     Each profile is the median across sites of the per-site mean of the two
-    directions' means over dates; the blend is min-max scaled over the
+    directions' means over dates, NULL cells and dates without a direction
+    left out; the blend is min-max scaled over the
     district's hours and divided by its sum.
     """
     t = traffic_cells(spark, data_dir, (6, 23))
     t_site = t.groupBy("district_code", "site", "direction", "hour").agg(F.avg("value").alias("m")).groupBy(
         "district_code", "site", "hour").agg(F.avg("m").alias("m"))
     traffic = t_site.groupBy("district_code", "hour").agg(F.median("m").alias("traffic"))
-    s = C.subway_station_hourly(C.subway_rows(spark, data_dir), (6, 23)).join(C.registry_stations(spark, data_dir), "station_key")
-    s_site = s.groupBy("district_code", "station_key", "hour").agg(
-        ((F.avg("board") + F.avg("alight")) / 2).alias("m"))
+    known = C.subway_rows(spark, data_dir).where(F.col("direction").isin("승차", "하차"))
+    slots = [F.sum(c).alias(c) for c, _ in C.SUBWAY_SLOTS]  # lines added; NULL only where no line has a count
+    daily = known.groupBy("station_key", "ride_date", "direction").agg(*slots)
+    s = C.subway_slots_long(daily, ["station_key", "direction"], (6, 23)).join(C.registry_stations(spark, data_dir), "station_key")
+    s_site = s.groupBy("district_code", "station_key", "direction", "hour").agg(F.avg("value").alias("m")).groupBy(
+        "district_code", "station_key", "hour").agg(F.avg("m").alias("m"))
     subway = s_site.groupBy("district_code", "hour").agg(F.median("m").alias("subway"))
     blend = traffic.join(subway, ["district_code", "hour"]).withColumn("blend", (F.col("traffic") + F.col("subway")) / 2)
     return shares_over(blend, ["district_code"], "blend", "share").select("district_code", "hour", "share")

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from hourweave.functions.dates import wall_clock
 from pyspark.sql import types as T
 
 _D = T.ArrayType(T.DoubleType())
@@ -60,9 +62,9 @@ DAILY_MEASURES = ["weather_code", "temperature_c", "precipitation_sum", "snowfal
 def _hour_ts(text):
     """Archive hour stamps come as ``yyyy-MM-ddTHH:mm`` or ``yyyy-MM-ddTHH``."""
     return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH")),
-    ).cast("timestamp_ntz")
+        wall_clock(text, r"^(\d{4}-\d\d-\d\d)T(\d\d:\d\d)$", "$1 $2:00"),
+        wall_clock(text, r"^(\d{4}-\d\d-\d\d)T(\d\d)$", "$1 $2:00:00"),
+    )
 
 
 def hourly_observations(responses: DataFrame) -> DataFrame:

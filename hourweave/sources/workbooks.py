@@ -3,7 +3,7 @@
 Each monthly workbook holds one or more sheets; the hourly table sits on some
 sheet under a few title rows, and its site column is not named the same way
 from month to month.  The job finds, per workbook and wanted site, the first
-sheet and header row (among the first few rows of the sheet) whose cells carry
+sheet and header row whose cells carry
 every hour 06-23 and below which some column holds the site, then adds that
 site's rows per hour.
 
@@ -29,8 +29,6 @@ from hourweave.sources.scratch import materialize
 
 # Hours the hourly table must carry, as written in the header row ("06시" or "6시").
 WORKBOOK_HOURS = list(range(6, 24))
-# Header rows tried per sheet, counted from the sheet's first non-empty row.
-HEADER_ROWS = 6
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -91,7 +89,11 @@ def xlsx_cells(path: str, content: bytes):
 
 def workbook_cells(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Long cell table of every workbook under ``paths``, decoded in parallel, one workbook per task slot."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("path", "content")
+    return decoded_cells(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("path", "content"))
+
+
+def decoded_cells(files: DataFrame) -> DataFrame:
+    """Long cell table of workbooks given as rows ``(path, content)``."""
 
     def decode(batches):
         for batch in batches:
@@ -106,18 +108,33 @@ def squeeze(col):
     return F.regexp_replace(col, r"\s+", "")
 
 
-def workbook_months(cells: DataFrame, name_pattern: str = r"(?<!\d)(\d{1,2})\D*?(\d{4})") -> DataFrame:
-    """``(path, year, month)`` per workbook from its file name (month first, then year), first file per month."""
+def dated_workbooks(cells: DataFrame) -> DataFrame:
+    """``(path, folder, year, month)`` of every workbook.
+
+    The month leads the file name; the year stands in the name, or else names
+    the folder.  Either is NULL where it can't be read.
+    """
     name = F.regexp_extract("path", r"([^/]+)$", 1)
-    files = cells.select("path").distinct().select(
-        "path",
-        F.regexp_extract(name, name_pattern, 2).cast("int").alias("year"),
-        F.regexp_extract(name, name_pattern, 1).cast("int").alias("month"),
-    ).where(F.col("month").between(1, 12))
-    return files.groupBy("year", "month").agg(F.min("path").alias("path"))
+    month = F.regexp_extract(name, r"^(\d{1,2})(?!\d)", 1).try_cast("int")
+    years = (F.regexp_extract(name, r"(?<!\d)(\d{4})(?!\d)", 1), F.regexp_extract("path", r"(?:^|/)(\d{4})/[^/]+$", 1))
+    return cells.select("path").distinct().select(
+        "path", F.regexp_extract("path", r"^(.*?)/?[^/]+$", 1).alias("folder"),
+        F.coalesce(*(year.try_cast("int") for year in years)).alias("year"), F.when(month.between(1, 12), month).alias("month"),
+    )
+
 
+def workbook_months(cells: DataFrame) -> DataFrame:
+    """``(path, folder, year, month)``, one workbook per folder and month.
 
-def scan_workbooks(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER_ROWS) -> DataFrame:
+    Of several the one with the shortest name counts, since old and provisional
+    versions add a remark to theirs, then the first by path.
+    """
+    files = dated_workbooks(cells).where("year is not null and month is not null")
+    return files.groupBy("folder", "year", "month").agg(F.min(F.struct(F.length("path"), "path")).alias("pick")).select(
+        "pick.path", "folder", "year", "month")
+
+
+def scan_workbooks(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Choose per (path, site) the sheet, header row and site column of the hour table.
 
     A header row qualifies when, after whitespace is removed, its cells name
@@ -127,7 +144,7 @@ def scan_workbooks(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER
     absent.
     """
     hour = F.regexp_extract(squeeze(F.col("text")), r"^(\d{1,2})시$", 1)
-    header_cells = cells.where(F.col("row_pos") < header_rows).select(
+    header_cells = cells.select(
         "path", "sheet", F.col("row_pos").alias("header_pos"), "col",
         F.when(hour != "", hour.cast("int")).alias("hour"),
     ).where(F.col("hour").between(WORKBOOK_HOURS[0], WORKBOOK_HOURS[-1]))
@@ -147,8 +164,8 @@ def scan_workbooks(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER
     return best.select("path", "site", "pick.sheet", "pick.header_pos", F.col("pick.col").alias("site_col"))
 
 
-def workbook_site_totals(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER_ROWS) -> DataFrame:
-    """Month by hour totals ``(year, month, site, hour, total)`` for each wanted site found in each monthly workbook.
+def workbook_site_totals(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """Month by hour totals ``(folder, year, month, site, hour, total)`` for each wanted site found in each monthly workbook.
 
     Hour cells that are empty or not numbers count as 0, as do hours the
     site's rows leave blank; every found site gets all 18 hours.  The cell
@@ -157,7 +174,7 @@ def workbook_site_totals(cells: DataFrame, sites: DataFrame, header_rows: int =
     """
     cells = materialize(cells)
     months = workbook_months(cells)
-    picks = scan_workbooks(cells.join(months.select("path"), "path"), sites, header_rows)
+    picks = scan_workbooks(cells.join(months.select("path"), "path"), sites)
 
     hour = F.regexp_extract(squeeze(F.col("text")), r"^(\d{1,2})시$", 1)
     hour_cols = cells.join(picks.select("path", "sheet", "header_pos").distinct(), ["path", "sheet"]).where(
@@ -178,35 +195,34 @@ def workbook_site_totals(cells: DataFrame, sites: DataFrame, header_rows: int =
     summed = site_rows.join(hour_cols, ["path", "sheet", "header_pos"]).join(
         values, ["path", "sheet", "row_pos", "col"], "left"
     ).groupBy("path", "site", "hour").agg(F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("total"))
-    return summed.join(months, "path").select("year", "month", "site", "hour", "total")
+    return summed.join(months, "path").select("folder", "year", "month", "site", "hour", "total")
 
 
-
-def workbook_gaps(cells: DataFrame, sites: DataFrame, header_rows: int = HEADER_ROWS) -> DataFrame:
-    """What the monthly extract lacks: ``(year, month, problem, found, wanted, found_sites)``, empty when whole.
+def workbook_gaps(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """What the monthly extract lacks: ``(folder, year, month, problem, found, wanted, found_sites, path)``, empty when whole.
 
     ``no workbook`` marks a month of a year with workbooks that has no file;
     ``site not found`` marks a month whose workbook holds fewer wanted sites
     in a qualifying table than were asked for (``found_sites`` lists the ones
-    it does hold).  Either way totals would be missing, so a pipeline fails on
+    it does hold); ``no date in name`` marks a workbook (``path``) that belongs
+    to no month.  Either way totals would be missing, so a pipeline fails on
     a non-empty report instead of writing a short year.
     """
+    cells = materialize(cells)
     months = workbook_months(cells)
-    calendar = months.select("year").distinct().select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    absent = calendar.join(months, ["year", "month"], "left_anti").select(
-        "year", "month", F.lit("no workbook").alias("problem"), F.lit(0).cast("long").alias("found"))
-    picks = scan_workbooks(cells.join(months.select("path"), "path"), sites, header_rows)
-    found = picks.join(months, "path").groupBy("year", "month").agg(
-        F.count_distinct("site").alias("found"), F.sort_array(F.collect_set("site")).alias("found_sites"))
-    short = months.join(found, ["year", "month"], "left").select(
-        "year", "month", F.lit("site not found").alias("problem"), F.coalesce("found", F.lit(0)).cast("long").alias("found"),
-        "found_sites")
-    # One-row aggregate attached on a constant key.
-    wanted = sites.agg(F.count_distinct("site").alias("wanted")).withColumn("_k", F.lit(1))
-    report = absent.withColumn("found_sites", F.array().cast("array<string>")).unionByName(short)
-    report = report.withColumn("_k", F.lit(1)).join(wanted, "_k").drop("_k")
-    keep = (F.col("problem") == "no workbook") | (F.col("found") < F.col("wanted"))
-    return report.where(keep).select("year", "month", "problem", "found", "wanted", "found_sites")
+    keys = ["folder", "year", "month"]
+    calendar = months.select("folder", "year").distinct().select("folder", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    absent = calendar.join(months, keys, "left_anti").select(*keys, F.lit("no workbook").alias("problem"))
+    undated = dated_workbooks(cells).where("year is null or month is null").select(*keys, F.lit("no date in name").alias("problem"), "path")
+    picks = scan_workbooks(cells.join(months.select("path"), "path"), sites)
+    found = picks.groupBy("path").agg(F.sort_array(F.collect_set("site")).alias("found_sites"))
+    short = months.join(found, "path", "left").select(*keys, F.lit("site not found").alias("problem"), "found_sites")
+    wanted = F.broadcast(sites.agg(F.count_distinct("site").alias("wanted")))  # one row
+    report = short.unionByName(absent, allowMissingColumns=True).unionByName(undated, allowMissingColumns=True)
+    report = report.withColumn("found_sites", F.coalesce("found_sites", F.array().cast("array<string>"))).withColumn(
+        "found", F.size("found_sites").cast("long"))
+    return report.crossJoin(wanted).where((F.col("problem") != "site not found") | (F.col("found") < F.col("wanted"))).select(
+        *keys, "problem", "found", "wanted", "found_sites", "path")
 
 
 def first_sheet_table(cells: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ finalised by a watermark.  Instead every batch
 3. replaces exactly those month partitions of the result (dynamic partition
    overwrite).
 
-Months keep the file count low while a late row only rebuilds its own month.
+A month's rows are spread over as many tasks as their size asks for.  Months
+keep the file count low while a late row only rebuilds its own month.
 
 Step 2 and 3 are pure functions of the store, so the final table equals the
 batch job over all rows, whatever the order and size of the batches.
@@ -33,7 +34,9 @@ from hourweave.sources.sinks import write_partitioned
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no store yet, or one without files
+            raise
         return None
 
 
@@ -62,10 +65,10 @@ def upsert_by_date(
         fresh = new_rows.join(ex, same, "left_anti")
     else:
         fresh = new_rows
-    fresh.repartition(PART).write.mode("append").partitionBy(PART).parquet(store_path)
+    fresh.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(store_path)
     store = spark.read.parquet(store_path).join(touched, PART, "left_semi").select(*cols)
     result = _with_part(compute(store))
-    write_partitioned(result.repartition(PART), table_path, [PART])
+    write_partitioned(result.hint("rebalance", PART), table_path, [PART])
     return result
 
 
