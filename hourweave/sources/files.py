@@ -12,11 +12,13 @@ themselves never leave the executors.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourweave.functions.dates import loose_date
+from hourweave.functions.numbers import loose_number
+from hourweave.functions.text import station_key
+
 # Python codec names and the JVM charsets the CSV reader needs for them.  MS949
 # is the JVM name matching Python's cp949 (the JVM's own "cp949" differs on
 # extended Hangul).
@@ -24,7 +26,10 @@ JVM_CHARSETS = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "cp949": "MS949", "euc-k
 
 
 def detect_charsets(spark: SparkSession, paths: str | list[str], charsets: tuple[str, ...] = ("utf-8", "cp949")) -> DataFrame:
-    """(path, charset, header) per file; charset is NULL when no candidate decodes the file strictly."""
+    """(path, charset, header, broken) per file; charset is NULL when no candidate decodes the file strictly.
+
+    ``broken`` tells whether a quoted cell holds a line break, so that the file cannot be split at line ends.
+    """
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     order = list(charsets)
 
@@ -34,7 +39,7 @@ def detect_charsets(spark: SparkSession, paths: str | list[str], charsets: tuple
         for pdf in batches:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                found, header = None, None
+                found, header, broken = None, None, False
                 for cs in order:
                     try:
                         text = bytes(content).decode(cs, errors="strict")
@@ -42,97 +47,80 @@ def detect_charsets(spark: SparkSession, paths: str | list[str], charsets: tuple
                         continue
                     found = cs
                     header = text.lstrip("﻿").split("\n", 1)[0].rstrip("\r")
+                    broken = any(line.count('"') % 2 for line in text.split("\n"))
                     break
-                rows.append((path, found, header))
-            yield pd.DataFrame(rows, columns=["path", "charset", "header"])
-
-    return files.mapInPandas(label, "path string, charset string, header string")
-
-
-def pick_column(columns: list[str], aliases: list[str]) -> str | None:
-    """Exact alias first (after removing white space), then the first column containing any alias."""
-    norm = {c: re.sub(r"\s+", "", c) for c in columns}
-    for a in aliases:
-        for c in columns:
-            if norm[c] == a:
-                return c
-    for c in columns:
-        if any(a in norm[c] for a in aliases):
-            return c
-    return None
-
-
-def slot_hour(name: str) -> int | None:
-    """Start hour of a time-slot header: '06시 이전' is 5, '24시 이후' is 24, '06-07시간대', '06시-07시', '6시' give 6."""
-    n = re.sub(r"\s+", "", name)
-    m = re.fullmatch(r"(\d{1,2})시이전", n)
-    if m:
-        return int(m.group(1)) - 1
-    m = re.fullmatch(r"(\d{1,2})시이후", n)
-    if m:
-        return int(m.group(1))
-    m = re.fullmatch(r"(\d{1,2})시?-(\d{1,2})시(간대)?", n)
-    if m:
-        return int(m.group(1))
-    m = re.fullmatch(r"(\d{1,2})시", n)
-    if m:
-        return int(m.group(1))
-    return None
+                rows.append((path, found, header, broken))
+            yield pd.DataFrame(rows, columns=["path", "charset", "header", "broken"])
+
+    return files.mapInPandas(label, "path string, charset string, header string, broken boolean")
 
 
 def read_csv_groups(spark: SparkSession, paths: str | list[str], charsets: tuple[str, ...] = ("utf-8", "cp949")):
     """Yield (charset, header, DataFrame) per group of files sharing charset and header, plus undecodable paths."""
     listing = detect_charsets(spark, paths, charsets).collect()
-    groups: dict[tuple[str, str], list[str]] = {}
+    groups: dict[tuple[str, str, bool], list[str]] = {}
     bad = []
     for r in listing:
         if r.charset is None:
             bad.append(r.path)
         else:
-            groups.setdefault((r.charset, r.header), []).append(r.path)
-    if any(JVM_CHARSETS.get(cs, cs) not in ("UTF-8", "US-ASCII", "ISO-8859-1") for cs, _ in groups):
+            groups.setdefault((r.charset, r.header, r.broken), []).append(r.path)
+    if any(JVM_CHARSETS.get(cs, cs) not in ("UTF-8", "US-ASCII", "ISO-8859-1") for cs, _, _ in groups):
         # Spark 4 accepts only Unicode and Latin charsets unless the full JVM set is enabled.
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     out = []
-    for (cs, header), files in sorted(groups.items()):
+    for (cs, header, broken), files in sorted(groups.items()):
         df = (spark.read.option("header", True).option("encoding", JVM_CHARSETS.get(cs, cs))
-              .option("multiLine", True).csv(files))
+              .option("multiLine", broken).csv(files))
         out.append((cs, header, df.withColumn("source_file", F.col("_metadata.file_path"))))
     return out, bad
 
 
-# Header aliases of the subway ridership exports, by role.
-SUBWAY_ROLES = {
-    "date": ["수송일자", "날짜", "일자"],
-    "line": ["호선"],
-    "station": ["역명"],
-    "direction": ["승하차구분", "구분"],
+#: Headers of subway ridership exports by what they hold, without white space.
+SUBWAY_HEADERS = {
+    "date": ("수송일자", "날짜", "일자"),
+    "line": ("호선",),
+    "station": ("역명",),
+    "direction": ("승하차구분", "구분"),
 }
+#: Headers of columns that are not used: running numbers, station numbers and totals.
+OTHER_HEADERS = ("연번", "역번호", "합계")
+#: Ways to head the riders of one hour, from ``{0}`` to ``{1}``.
+HOUR_HEADERS = ("{0:02d}-{1:02d}시간대", "{0:02d}시-{1:02d}시", "{0:02d}시", "{0}시")
+
+
+def subway_header_meanings() -> dict[str, str | int | None]:
+    """What every known header holds: a role, the start hour of its riders, or nothing of use."""
+    known: dict[str, str | int | None] = dict.fromkeys(OTHER_HEADERS)
+    known |= {name: role for role, names in SUBWAY_HEADERS.items() for name in names}
+    known |= {form.format(hour, hour + 1): hour for hour in range(24) for form in HOUR_HEADERS}
+    return known | {"06시이전": 5, "24시이후": 24}
 
 
 def conform_subway_export(df: DataFrame) -> DataFrame:
-    """Long rows (ride_date, line, raw_station, direction, hour, value, source_file) from one header group."""
-    from hourweave.functions.dates import loose_date
-    from hourweave.functions.numbers import loose_number
-
-    cols = [c for c in df.columns if c != "source_file"]
-    found = {role: pick_column(cols, aliases) for role, aliases in SUBWAY_ROLES.items()}
-    missing = [r for r, c in found.items() if c is None and r != "line"]
-    if missing:
-        raise ValueError(f"export lacks columns for {missing}: {cols}")
-    slots = [(c, slot_hour(c)) for c in cols if slot_hour(c) is not None]
-    line: Column = F.col(found["line"]) if found["line"] else F.lit(None).cast("string")
+    """Long rows (ride_date, line, raw_station, direction, hour, value, source_file) from one header group.
+
+    Unknown headers, and two columns that hold the same thing, are refused; only the line may be missing.
+    """
+    known = subway_header_meanings()
+    columns = {c: "".join(c.split()) for c in df.columns if c != "source_file"}
+    unknown = [c for c, name in columns.items() if name not in known]
+    held = [(known[name], c) for c, name in columns.items() if known.get(name) is not None]
+    at = dict(held)
+    missing = SUBWAY_HEADERS.keys() - at.keys() - {"line"}
+    if unknown or missing or len(at) < len(held):
+        raise ValueError(f"not a subway export: unknown columns {unknown}, missing {sorted(missing)}, all columns {list(columns)}")
+    line = F.col(at["line"]) if "line" in at else F.lit(None).cast("string")
+    riders = [F.struct(F.lit(hour).alias("hour"), loose_number(F.col(c)).alias("value")) for hour, c in held if isinstance(hour, int)]
     return df.select(
-        loose_date(F.col(found["date"])).alias("ride_date"), line.alias("line"),
-        F.col(found["station"]).alias("raw_station"), F.col(found["direction"]).alias("direction"), "source_file",
-        F.inline(F.array(*[F.struct(F.lit(h).alias("hour"), loose_number(F.col(c)).alias("value")) for c, h in slots])),
+        loose_date(F.col(at["date"])).alias("ride_date"), line.alias("line"),
+        F.col(at["station"]).alias("raw_station"), F.col(at["direction"]).alias("direction"), "source_file",
+        F.inline(F.array(*riders)),
     )
 
 
 def subway_exports_long(spark: SparkSession, paths: str | list[str], charsets: tuple[str, ...] = ("utf-8", "cp949")) -> DataFrame:
     """Every subway export under ``paths`` as one long table, whatever its charset and header spelling."""
-    from hourweave.functions.text import station_key
-
     groups, bad = read_csv_groups(spark, paths, charsets)
     if bad:
         raise ValueError(f"no charset of {charsets} decodes: {bad[:10]}")
