@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hourweave.operators.geo import assign_points
 from hourweave.plans import common as C
-from hourweave.sources.sinks import write_partitioned
+from hourweave.sources.scratch import run_dir
+from hourweave.sources.sinks import save
 from hourweave.sources.tables import read_table
 
 
@@ -33,24 +34,34 @@ def _dock_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def area_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trip rows tagged with each district they touch and whether by start or end."""
-    trips = C.bike_rows(spark, data_dir)
+def area_dock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of start and end dock that trips connect, once per district they touch, and whether by start or end."""
+    pairs = read_table(spark, data_dir, "bike_trips", ["start_dock_id", "end_dock_id"]).distinct()
     dd = _dock_districts(spark, data_dir)
     s = dd.select(F.col("dock_id").alias("start_dock_id"), F.col("districts").alias("s_d"))
     e = dd.select(F.col("dock_id").alias("end_dock_id"), F.col("districts").alias("e_d"))
-    tagged = trips.join(s, "start_dock_id", "left").join(e, "end_dock_id", "left")
     empty = F.array().cast("array<bigint>")
-    s_d = F.coalesce(F.col("s_d"), empty)
-    e_d = F.coalesce(F.col("e_d"), empty)
-    return tagged.withColumn("district_code", F.explode(F.array_union(s_d, e_d))).withColumn(
-        "by_start", F.array_contains(s_d, F.col("district_code"))
-    ).withColumn("by_end", F.array_contains(e_d, F.col("district_code"))).drop("s_d", "e_d")
+    s_d, e_d = F.coalesce("s_d", empty), F.coalesce("e_d", empty)
+    touched = pairs.join(s, "start_dock_id", "left").join(e, "end_dock_id", "left").select("*", F.explode(F.array_union(s_d, e_d)).alias("district_code"))
+    return touched.select(
+        F.col("start_dock_id").alias("s"), F.col("end_dock_id").alias("e"), "district_code",
+        F.array_contains(s_d, F.col("district_code")).alias("by_start"), F.array_contains(e_d, F.col("district_code")).alias("by_end"),
+    )
+
+
+def area_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trip rows tagged with each district they touch and whether by start or end.
+
+    Trips meet their districts by pair of docks, so a busy dock's trips spread over its partners.
+    """
+    same = F.col("start_dock_id").eqNullSafe(F.col("s")) & F.col("end_dock_id").eqNullSafe(F.col("e"))
+    return C.bike_rows(spark, data_dir).join(area_dock_pairs(spark, data_dir), same).drop("s", "e")
 
 
-def area_trip_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per district: rows touching it by start, by end, by either, and the trips of those rows."""
-    rows = area_trip_rows(spark, data_dir)
+def area_trip_filter(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per district: rows touching it by start, by end, by either, and the trips of those rows; the rows go to ``trips``."""
+    folder = folder or run_dir(spark, "area-trips")
+    rows = save(area_trip_rows(spark, data_dir), f"{folder}/trips", district=F.col("district_code"))
     counts = rows.groupBy("district_code").agg(
         F.count_if("by_start").alias("start_rows"),
         F.count_if("by_end").alias("end_rows"),
@@ -66,10 +77,6 @@ def area_trip_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_area_trip_rows(df: DataFrame, path: str) -> str:
-    return write_partitioned(df, path, ["district_code"])
-
-
 VIEWS = [
     ("departures", C.BIKE_DEPARTURE, "start_dock_id"),
     ("arrivals", C.BIKE_ARRIVAL, "end_dock_id"),

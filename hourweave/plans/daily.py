@@ -8,6 +8,8 @@ pre-aggregated daily tables, never on raw rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ from hourweave.operators.stats import pearson, pearson_over
 from hourweave.plans import common as C
 from hourweave.plans.reference_sql import LOOSE_DATE, PACKED_DATE, PARKING_DAILY_ROWS, SLOT_TS, TRIM
 from hourweave.plans.subway import STATION_KEY_SQL
-from hourweave.sources.sinks import write_partitioned, write_table
+from hourweave.sources.scratch import run_dir
+from hourweave.sources.sinks import save
 from hourweave.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # --------------------------------------------------------------- daily series
 
 
@@ -58,9 +63,16 @@ def _weekday_compare(overlap: DataFrame, name: str) -> DataFrame:
     return minmax_over(sums, ["district_code"], "parking_sum", "parking_scaled")
 
 
-def traffic_vs_parking_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday sums of road traffic and car-park usage over shared dates, each scaled 0-1 per district."""
-    overlap = daily_overlap(district_daily_traffic(spark, data_dir), "traffic", spark, data_dir)
+def traffic_vs_parking_by_weekday(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Weekday sums of road traffic and car-park usage over shared dates, each scaled 0-1 per district.
+
+    The shared dates go to ``overlap``, span dates that either source lacks to ``missing``.
+    """
+    folder = folder or run_dir(spark, "traffic-vs-parking")
+    traffic = save(district_daily_traffic(spark, data_dir), f"{folder}/traffic")
+    overlap = save(daily_overlap(traffic, "traffic", spark, data_dir), f"{folder}/overlap")
+    parking = C.district_daily_parking(spark, data_dir)
+    save(missing_span_dates({"traffic": traffic, "parking": parking}), f"{folder}/missing")
     out = _weekday_compare(overlap, "traffic")
     return out.select(
         "district_code", F.col("weekday_num").cast("int"), F.col("traffic_sum").cast("double"),
@@ -68,9 +80,13 @@ def traffic_vs_parking_by_weekday(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def subway_vs_parking_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday sums of subway riders and car-park usage, scaled, with their seven-point correlation."""
-    overlap = daily_overlap(district_daily_subway(spark, data_dir), "subway", spark, data_dir)
+def subway_vs_parking_by_weekday(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Weekday sums of subway riders and car-park usage, scaled, with their seven-point correlation.
+
+    The shared dates go to ``overlap``.
+    """
+    folder = folder or run_dir(spark, "subway-vs-parking")
+    overlap = save(daily_overlap(district_daily_subway(spark, data_dir), "subway", spark, data_dir), f"{folder}/overlap")
     out = _weekday_compare(overlap, "subway")
     # A window over each district's seven weekday rows, so the sums are computed once.
     corr = pearson_over(F.col("parking_sum"), F.col("subway_sum"), Window.partitionBy("district_code"))
@@ -93,10 +109,6 @@ def missing_span_dates(overlap_sources: dict[str, DataFrame], start: str = C.SPA
     return out
 
 
-def write_daily_overlap(df: DataFrame, path: str) -> str:
-    return write_table(df, path)
-
-
 def weekday_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and weekday: days and the correlation of daily traffic with daily car-park usage."""
     overlap = daily_overlap(district_daily_traffic(spark, data_dir), "traffic", spark, data_dir)
@@ -144,12 +156,22 @@ def check_unique(df: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"duplicate keys {keys}: {[tuple(r)[:-1] for r in dup]}")
 
 
-def parking_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days, mean and peak daily car-park usage per district, year and three-way weather class."""
-    usage = usage_with_weather(spark, data_dir).where(F.col("weather_category").isNotNull())
-    return usage.groupBy("district_code", F.year("date").alias("year"), "weather_category").agg(
+def parking_by_weather(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Days, mean and peak daily car-park usage per district, year and three-way weather class.
+
+    Repeated weather for a day fails the job; usage dates without weather are
+    logged.  Daily usage with its weather goes to ``usage``, the result to ``summary``.
+    """
+    folder = folder or run_dir(spark, "parking-by-weather")
+    check_unique(district_daily_weather(spark, data_dir), ["district_code", "date"])
+    usage = save(usage_with_weather(spark, data_dir), f"{folder}/usage")
+    without, first = check_weather_coverage(usage)
+    if without:
+        log.warning("%d usage dates have no weather, the first on %s", without, ", ".join(map(str, first)))
+    summary = usage.where(F.col("weather_category").isNotNull()).groupBy("district_code", F.year("date").alias("year"), "weather_category").agg(
         F.count(F.lit(1)).alias("days"), F.avg("parking").alias("average_usage"), F.max("parking").alias("peak_usage")
     )
+    return save(summary, f"{folder}/summary")
 
 
 # Fixed order of weather groups; every pair (a before b) gets a gap row.
@@ -167,13 +189,15 @@ def weather_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.groupBy("district_code", "group").agg(F.count(F.lit(1)).alias("days"), F.median("parking").alias("median"))
 
 
-def weather_effect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_effect_gaps(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every pairwise gap of median working-day usage between weather groups, in the fixed order.
 
     The (at most four) group medians are pivoted into one row per district and
     the six ordered pairs are generated from a literal list, so no self-join.
+    Days and medians per group go to ``groups``.
     """
-    med = weather_group_medians(spark, data_dir)
+    folder = folder or run_dir(spark, "weather-effect")
+    med = save(weather_group_medians(spark, data_dir), f"{folder}/groups")
     wide = med.groupBy("district_code").agg(
         *[F.max(F.when(F.col("group") == g, F.col("median"))).alias(g) for g in GROUP_ORDER]
     )
@@ -194,19 +218,16 @@ def weather_effect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- extracts
 
 
-def site_monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by hour (06-23) vehicle totals per road site, both directions added, NULL cells as 0."""
+def site_monthly_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Month by hour (06-23) vehicle totals by road site, both directions added, NULL cells as 0."""
+    folder = folder or run_dir(spark, "site-monthly")
     rows = C.traffic_rows(spark, data_dir).where(F.col("date").isNotNull())
     hours = [(c, h) for c, h in C.TRAFFIC_HOURS if 6 <= h <= 23]
     wide = rows.groupBy("site", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c, _ in hours]
     )
     pairs = [F.struct(F.lit(h).alias("hour"), F.col(c).alias("total")) for c, h in hours]
-    return wide.select("site", "year", "month", F.inline(F.array(*pairs)))
-
-
-def write_site_monthly_extract(df: DataFrame, path: str) -> str:
-    return write_partitioned(df, path, ["site"])
+    return save(wide.select("site", "year", "month", F.inline(F.array(*pairs))), f"{folder}/table", site=F.col("site"))
 
 
 def district_daily_mobility(spark: SparkSession, data_dir: str) -> DataFrame:

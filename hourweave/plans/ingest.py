@@ -1,8 +1,10 @@
 """Ingest jobs: wide, dirty raw tables to long, typed, de-duplicated tables.
 
-Each job returns the clean table; rows it cannot read go to a quarantine
-table of the same job instead of being silently dropped.  The ``write_*``
-functions persist a job's output with the partitioning its readers prune on.
+Each job writes its clean table, laid out by the dates its readers prune on, and
+returns it; rows it cannot read go to a ``quarantine`` table beside it instead of
+being silently dropped.  ``folder`` is where both go: a run with the same folder
+replaces the tables of the run before, and without one every run gets a folder
+of its own under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from hourweave.plans import common as C
 from hourweave.plans.reference_sql import PACKED_DATE, PARKING_CELLS, PARKING_DAILY_ROWS, TRIM
-from hourweave.sources.sinks import write_partitioned
+from hourweave.sources.scratch import run_dir
+from hourweave.sources.sinks import save
+from hourweave.sources.tables import read_table
 
 # ---------------------------------------------------------------- subway
 
@@ -22,7 +26,7 @@ def _subway_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("dir", C.label_map(C.SUBWAY_DIRECTIONS, F.col("direction")))
 
 
-def subway_flows_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def subway_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long hourly subway flows: 20 rows per distinct source row (hours 5, 6-23, 24), NULL cells kept."""
     rows = _subway_labelled(spark, data_dir).where(F.col("dir").isNotNull())
     long = C.subway_slots_long(
@@ -36,15 +40,10 @@ def subway_flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _subway_labelled(spark, data_dir).where(F.col("dir").isNull()).drop("dir")
 
 
-def write_subway_flows(df: DataFrame, path: str) -> str:
-    out = df.withColumn("year", F.year("ride_date")).withColumn("month", F.month("ride_date"))
-    return write_partitioned(out, path, ["year", "month"])
-
-
 # ---------------------------------------------------------------- road traffic
 
 
-def traffic_flows_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long hourly road traffic per (date, trimmed site, direction, hour 0-23).
 
     Distinct rows that meet after trimming are added hour by hour; a value is
@@ -67,14 +66,10 @@ def traffic_flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_traffic_flows(df: DataFrame, path: str) -> str:
-    return write_partitioned(df.withColumn("year", F.year("date")), path, ["year"])
-
-
 # ---------------------------------------------------------------- bus
 
 
-def bus_flows_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long monthly bus riders per (month, trimmed stop, hour 0-23) with board and alight."""
     rows = C.bus_rows(spark, data_dir).where(F.col("month").isNotNull())
     cols = [f"board_{h:02d}" for h in C.BUS_HOURS] + [f"alight_{h:02d}" for h in C.BUS_HOURS]
@@ -90,24 +85,20 @@ def bus_flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.bus_rows(spark, data_dir).where(F.col("month").isNull())
 
 
-def write_bus_flows(df: DataFrame, path: str) -> str:
-    return write_partitioned(df.withColumn("year", F.year("month")), path, ["year"])
-
-
 # ---------------------------------------------------------------- union of flows
 
 
-def flows_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subway, road-traffic and bus flows in one long table tagged by source."""
-    subway = subway_flows_ingest(spark, data_dir).select(
+    subway = subway_flows(spark, data_dir).select(
         F.lit("subway").alias("source"), F.col("station_key").alias("site"), "line",
         F.col("ride_date").alias("date"), "hour", "direction", "value",
     )
-    traffic = traffic_flows_ingest(spark, data_dir).select(
+    traffic = traffic_flows(spark, data_dir).select(
         F.lit("traffic").alias("source"), "site", F.lit(None).cast("string").alias("line"),
         "date", "hour", "direction", "value",
     )
-    bus = bus_flows_ingest(spark, data_dir)
+    bus = bus_flows(spark, data_dir)
     bus_long = bus.select(
         "month", "stop", "hour",
         F.inline(F.array(
@@ -121,41 +112,20 @@ def flows_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return subway.unionByName(traffic).unionByName(bus_long)
 
 
-def write_flows_union(df: DataFrame, path: str) -> str:
-    return write_partitioned(df.withColumn("year", F.year("date")), path, ["source", "year"])
-
-
 # ---------------------------------------------------------------- car parks
 
 
-def parking_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per lot, date and hour of the gate log, gate rows added.
-
-    Late-logged rows are ordinary rows here; the result does not depend on
-    arrival order, which is what makes the upsert in ``merge_parking_hourly``
-    and the streaming rollup agree with this batch job.
-    """
-    return C.parking_hourly_cells(spark, data_dir).select(
-        "lot", "date", "hour", "capacity", "cars_in", "cars_out", "gate_rows"
-    )
-
-
 def parking_hourly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.parking_gate_rows(spark, data_dir).where(F.col("date").isNull()).drop("date", "hour")
 
 
-def write_parking_hourly(df: DataFrame, path: str) -> str:
-    out = df.withColumn("month", F.date_format("date", "yyyy-MM"))
-    return write_partitioned(out, path, ["month"])
-
-
 def merge_parking_hourly(spark: SparkSession, gate_rows: DataFrame, store_path: str, table_path: str) -> DataFrame:
     """Upsert new gate rows (for instance late-logged ones) into the hourly table.
 
-    ``store_path`` keeps the distinct parsed gate rows partitioned by date; new
+    ``store_path`` keeps the distinct parsed gate rows by month; new
     rows already in the store are ignored, so re-applying a batch after a stop
-    never double counts.  The hourly cells of every touched date are rebuilt
-    from the store and their date partitions replaced in ``table_path``.
+    never double counts.  The hourly cells of every touched month are rebuilt
+    from the store and its partition replaced in ``table_path``.
     """
     from hourweave.streaming.upsert import upsert_by_date
 
@@ -169,7 +139,7 @@ def rollup_cells(gates: DataFrame) -> DataFrame:
     return C.rollup_gate_rows(gates).select("lot", "date", "hour", "capacity", "cars_in", "cars_out", "gate_rows")
 
 
-def parking_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def parking_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lot and date of the daily exports; re-exported copies once, unreadable dates out."""
     rows = C.parking_daily_rows(spark, data_dir).where(F.col("date").isNotNull())
     return rows.groupBy("lot", "date").agg(
@@ -184,14 +154,10 @@ def parking_daily_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.parking_daily_rows(spark, data_dir).where(F.col("date").isNull())
 
 
-def write_parking_daily(df: DataFrame, path: str) -> str:
-    return write_partitioned(df.withColumn("year", F.year("date")), path, ["year"])
-
-
 # ---------------------------------------------------------------- bikes
 
 
-def bike_trips_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per (date, basis, hour, start dock, end dock); a NULL end dock is its own group."""
     rows = C.bike_rows(spark, data_dir).where(F.col("date").isNotNull())
     return rows.groupBy(
@@ -207,8 +173,60 @@ def bike_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.bike_rows(spark, data_dir).where(F.col("date").isNull())
 
 
-def write_bike_trips(df: DataFrame, path: str) -> str:
-    return write_partitioned(df.withColumn("month", F.date_format("date", "yyyy-MM")), path, ["month"])
+# ---------------------------------------------------------------- jobs
+
+
+def subway_flows_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Long hourly subway flows by year and month; rows with unknown direction labels are quarantined."""
+    folder = folder or run_dir(spark, "subway-flows")
+    save(subway_flows_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return save(subway_flows(spark, data_dir), f"{folder}/table", year=F.year("ride_date"), month=F.month("ride_date"))
+
+
+def traffic_flows_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Long hourly road traffic by year; rows with invalid dates or unknown directions are quarantined."""
+    folder = folder or run_dir(spark, "traffic-flows")
+    save(traffic_flows_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return save(traffic_flows(spark, data_dir), f"{folder}/table", year=F.year("date"))
+
+
+def bus_flows_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Long monthly bus riders by year; rows with invalid months are quarantined."""
+    folder = folder or run_dir(spark, "bus-flows")
+    save(bus_flows_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return save(bus_flows(spark, data_dir), f"{folder}/table", year=F.year("month"))
+
+
+def flows_union(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Subway, road-traffic and bus flows in one long table by source and year."""
+    folder = folder or run_dir(spark, "all-flows")
+    return save(all_flows(spark, data_dir), f"{folder}/table", source=F.col("source"), year=F.year("date"))
+
+
+def parking_hourly_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One row per lot, date and hour of the gate log; unreadable times are quarantined.
+
+    With a folder that already holds cells, gate rows it hasn't seen are merged
+    into them and known ones change nothing, whenever the run before stopped.
+    """
+    folder = folder or run_dir(spark, "parking-hourly")
+    save(parking_hourly_quarantine(spark, data_dir), f"{folder}/quarantine")
+    gates = read_table(spark, data_dir, "parking_hourly")
+    return merge_parking_hourly(spark, gates, f"{folder}/store", f"{folder}/table")
+
+
+def parking_daily_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One row per lot and date of the daily exports by year; rows with unreadable dates are quarantined."""
+    folder = folder or run_dir(spark, "parking-daily")
+    save(parking_daily_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return save(parking_daily(spark, data_dir), f"{folder}/table", year=F.year("date"))
+
+
+def bike_trips_conform(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Trips per date, basis, hour and pair of docks by month; rows with invalid dates are quarantined."""
+    folder = folder or run_dir(spark, "bike-trips")
+    save(bike_trips_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return save(bike_trips(spark, data_dir), f"{folder}/table", month=F.date_format("date", "yyyy-MM"))
 
 
 # Reference SQL (DuckDB dialect).

@@ -13,7 +13,8 @@ from hourweave.operators.stats import pearson_over
 from hourweave.plans import common as C
 from hourweave.plans.reference_sql import HOLIDAYS, PACKED_DATE, PARKING_CELLS, PARKING_DAILY_ROWS, SLOT_TS, TRIM
 from hourweave.plans.subway import STATION_KEY_SQL
-from hourweave.sources.sinks import write_partitioned
+from hourweave.sources.scratch import run_dir
+from hourweave.sources.sinks import save
 from hourweave.sources.tables import read_table
 
 
@@ -79,19 +80,16 @@ def profile_scaled_to_prior_year(spark: SparkSession, data_dir: str, year: int =
     return cur.select("lot", "day_type", "hour", F.col("median").alias("median_2024"), value.alias("value"))
 
 
-def parking_daily_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def parking_daily_by_year(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cleaned daily car-park rows with a weekday/weekend label (holidays count as weekend) and year."""
     rows = C.parking_daily_rows(spark, data_dir).where(F.col("date").isNotNull() & F.col("district_code").isNotNull())
     typed = C.with_calendar(rows, C.calendar_flags(spark, data_dir))
-    return typed.select(
+    labelled = typed.select(
         "date", "district_code", "lot", "cars", "usage_time",
         weekend_or_weekday(F.col("date"), F.col("is_holiday")).alias("day_type"),
         F.year("date").alias("year"),
     )
-
-
-def write_parking_daily_by_year(df: DataFrame, path: str) -> str:
-    return write_partitioned(df, path, ["year"])
+    return save(labelled, f"{folder or run_dir(spark, 'parking-by-year')}/table", year=F.col("year"))
 
 
 def date_coverage_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from hourweave.operators.occupancy import free_bounded
 from hourweave.operators.scaling import minmax_over, shares_over
 from hourweave.plans import common as C
 from hourweave.plans.calendar import district_festival_days
+from hourweave.sources.scratch import run_dir
+from hourweave.sources.sinks import save, save_documents
 from hourweave.sources.tables import read_table
 
 # ---------------------------------------------------------------- traffic cells
@@ -130,15 +132,24 @@ def blended_share_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_parking_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car park's daily total spread over hours 06-23 with its district's blended shares."""
-    from hourweave.plans.ingest import parking_daily_ingest
+    from hourweave.plans.ingest import parking_daily
 
-    daily = parking_daily_ingest(spark, data_dir).where(F.col("cars").isNotNull() & F.col("district_code").isNotNull())
+    daily = parking_daily(spark, data_dir).where(F.col("cars").isNotNull() & F.col("district_code").isNotNull())
     shares = blended_share_weights(spark, data_dir)
     j = daily.join(shares, "district_code")
     return j.select("lot", "date", "hour", "district_code", (F.col("cars") * F.col("share")).alias("estimated_cars"))
 
 
-def hourly_weights_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_weights_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly demand weights per district, day type and hour, checked to be complete, with a JSON document per district."""
+    folder = folder or run_dir(spark, "hourly-weights")
+    weights = save(hourly_weights(spark, data_dir), f"{folder}/table")
+    check_weight_grid(weights)
+    save_documents(weight_documents(weights, spark, data_dir), f"{folder}/documents", ["district_code"])
+    return weights
+
+
+def hourly_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand weights per district for 07-22: 'weekday' is the median free share of its car parks on
     working days; 'holiday' is one minus the scaled subway peak on rest days, rescaled over 07-22."""
     cal = C.calendar_flags(spark, data_dir)
@@ -184,9 +195,3 @@ def weight_documents(weights: DataFrame, spark: SparkSession, data_dir: str) ->
         F.lit("one minus scaled subway peak on rest days, rescaled over 07-22").alias("holiday_basis"),
     )
     return doc.select("district_code", F.to_json(F.struct(meta.alias("metadata"), "weights")).alias("document"))
-
-
-def write_weight_documents(docs: DataFrame, path: str) -> str:
-    docs.select("district_code", "document").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("district_code").text(path)
-    return path

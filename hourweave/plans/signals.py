@@ -60,15 +60,11 @@ def district_signals(spark: SparkSession, data_dir: str, hours: tuple[int, int]
 
 def with_day_groups(signals: DataFrame, spark: SparkSession, data_dir: str, groups: str = "day_type") -> DataFrame:
     """Attach the day group: 'work'/'rest', or additionally 'sat'/'sun' rows when ``groups='with_weekend_days'``."""
-    typed = C.with_calendar(signals, C.calendar_flags(spark, data_dir)).withColumn(
-        "group", rest_or_work(F.col("date"), F.col("is_holiday"))
-    ).drop("is_holiday", "is_rally", "is_outlier")
+    names = [rest_or_work(F.col("date"), F.col("is_holiday"))]
     if groups == "with_weekend_days":
-        extra = typed.where(F.weekday("date") >= 5).withColumn(
-            "group", F.when(F.weekday("date") == 5, "sat").otherwise("sun")
-        )
-        typed = typed.unionByName(extra)
-    return typed
+        names.append(F.when(F.weekday("date") == 5, "sat").when(F.weekday("date") == 6, "sun"))
+    typed = C.with_calendar(signals, C.calendar_flags(spark, data_dir))
+    return typed.withColumn("group", F.explode(F.array_compact(F.array(*names)))).drop("is_holiday", "is_rally", "is_outlier")
 
 
 def scaled_curves(grouped: DataFrame, keys: list[str]) -> DataFrame:

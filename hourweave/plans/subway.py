@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hourweave.functions.text import station_key
 from hourweave.plans import common as C
-from hourweave.sources.sinks import write_partitioned
+from hourweave.sources.scratch import materialize, run_dir
+from hourweave.sources.sinks import save
 from hourweave.sources.tables import read_table
 
 
@@ -26,7 +27,16 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_stations_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each registered station: does the ridership table have its key on its line?"""
+    """For each registered station: does the ridership table have its key on its line?
+
+    Fails naming the districts that have no station in the table at all.
+    """
+    presence = materialize(station_presence(spark, data_dir))
+    check_stations_present(presence)
+    return presence
+
+
+def station_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = read_table(spark, data_dir, "subway_counts", ["station", "line"]).select(
         station_key(F.col("station")).alias("station_key"), "line"
     ).distinct().withColumn("present", F.lit(True))
@@ -47,16 +57,12 @@ def check_stations_present(presence: DataFrame) -> None:
         raise ValueError(f"no registered station occurs in the ridership data for districts {bad}")
 
 
-def station_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily riders per station key, line and direction label, all 20 slots added."""
+def station_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily riders per station key, line and direction label by year, all 20 slots added."""
+    folder = folder or run_dir(spark, "station-extract")
     rows = C.subway_rows(spark, data_dir)
-    return rows.groupBy("station_key", "ride_date", "line", "direction").agg(
-        F.sum(C.subway_total()).alias("riders")
-    )
-
-
-def write_station_extract(df: DataFrame, path: str) -> str:
-    return write_partitioned(df.withColumn("year", F.year("ride_date")), path, ["year"])
+    riders = rows.groupBy("station_key", "ride_date", "line", "direction").agg(F.sum(C.subway_total()).alias("riders"))
+    return save(riders, f"{folder}/table", year=F.year("ride_date"))
 
 
 def station_peak_topk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -5,7 +5,7 @@ into a date-partitioned result by ``upsert_by_date``: late rows (a gate row
 logged days later, a trip after later days, a month of weather fetched
 again) update the days they belong to instead of being dropped, replayed
 batches change nothing, and the final table equals the batch job over all
-rows.  Stream offsets live in ``<work_dir>/checkpoint``; running a job again
+rows.  Results are rebuilt by month, or by day with ``period="day"``.  Stream offsets live in ``<work_dir>/checkpoint``; running a job again
 with the same ``work_dir`` resumes where it stopped.
 """
 
@@ -51,6 +51,7 @@ def run_upsert_stream(
     prepare: Callable[[DataFrame], DataFrame],
     compute: Callable[[DataFrame], DataFrame],
     quarantine: Callable[[DataFrame], DataFrame] | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Run ``stream`` to the end of its input, merging every batch; return the result table."""
     store, table = f"{work_dir}/store", f"{work_dir}/table"
@@ -60,7 +61,7 @@ def run_upsert_stream(
         if quarantine is not None:
             bad = quarantine(batch)
             bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={epoch_id}")
-        upsert_by_date(spark, prepare(batch), store, table, compute)
+        upsert_by_date(spark, prepare(batch), store, table, compute, period)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -91,13 +92,13 @@ def _free_share(store: DataFrame) -> DataFrame:
     return free_bounded(C.rollup_gate_rows(store))
 
 
-def stream_lot_hourly_rollup(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
-    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _gate_prepare, _rollup, _gate_quarantine)
+def stream_lot_hourly_rollup(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None, period: str = "month") -> DataFrame:
+    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _gate_prepare, _rollup, _gate_quarantine, period=period)
     return out.select("lot", "date", "hour", "capacity", "cars_in", "cars_out", "gate_rows")
 
 
-def stream_free_share(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
-    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _gate_prepare, _free_share, _gate_quarantine)
+def stream_free_share(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None, period: str = "month") -> DataFrame:
+    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _gate_prepare, _free_share, _gate_quarantine, period=period)
     return out.select("lot", "date", "hour", "free", "free_share")
 
 
@@ -124,8 +125,8 @@ def _dock_counts(store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("trip_count").alias("trips"))
 
 
-def stream_dock_hourly_counts(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
-    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _bike_prepare, _dock_counts)
+def stream_dock_hourly_counts(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None, period: str = "month") -> DataFrame:
+    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _bike_prepare, _dock_counts, period=period)
     return out.select("start_dock_id", "date", "hour", "rows", "trips")
 
 
@@ -146,8 +147,8 @@ def _subway_totals(store: DataFrame) -> DataFrame:
     return keyed.groupBy("station_key", "date", "direction").agg(F.sum(C.subway_total()).alias("riders"))
 
 
-def stream_subway_daily_totals(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
-    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _subway_prepare, _subway_totals)
+def stream_subway_daily_totals(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None, period: str = "month") -> DataFrame:
+    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _subway_prepare, _subway_totals, period=period)
     return out.select("station_key", F.col("date").alias("ride_date"), "direction", "riders")
 
 
@@ -167,8 +168,8 @@ def _weather_latest(store: DataFrame) -> DataFrame:
     return latest_per_key(store, ["location", "ts"], HOURLY_MEASURES).withColumn("date", F.to_date("ts"))
 
 
-def stream_weather_latest(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
-    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _weather_prepare, _weather_latest)
+def stream_weather_latest(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None, period: str = "month") -> DataFrame:
+    out = run_upsert_stream(spark, source_stream(spark, source, max_files), work_dir, _weather_prepare, _weather_latest, period=period)
     return out.select("location", "ts", *HOURLY_MEASURES, "response_id")
 
 

@@ -4,16 +4,16 @@ Rows can arrive late (a gate row logged days after its hour, a bike trip
 after later days, a weather month fetched again), so results cannot be
 finalised by a watermark.  Instead every batch
 
-1. adds its distinct rows to a *store* partitioned by month of ``date``,
+1. adds its distinct rows to a *store* partitioned by period (month or day),
    skipping rows the store already holds (a null-safe anti join), so
    replaying a batch after a stop never doubles a row;
-2. rebuilds the result for every month the batch touched from the store
+2. rebuilds the result for every period the batch touched from the store
    (partition pruning through a semi join on the partition column); and
-3. replaces exactly those month partitions of the result (dynamic partition
-   overwrite).
+3. replaces exactly those periods of the result (dynamic partition overwrite).
 
-A month's rows are spread over as many tasks as their size asks for.  Months
-keep the file count low while a late row only rebuilds its own month.
+A period's rows are spread over as many tasks as their size asks for.  Months
+keep the number of files low; with days a late row only rebuilds its own day,
+which pays once a day fills files of its own.
 
 Step 2 and 3 are pure functions of the store, so the final table equals the
 batch job over all rows, whatever the order and size of the batches.
@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourweave.sources.sinks import write_partitioned
+from hourweave.sources.sinks import replace_partitions
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -40,11 +40,12 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-PART = "part_month"
+#: Partition column: the first day of the period.
+PART = "part_from"
 
 
-def _with_part(df: DataFrame) -> DataFrame:
-    return df.withColumn(PART, F.date_format("date", "yyyy-MM"))
+def _with_part(df: DataFrame, period: str) -> DataFrame:
+    return df.withColumn(PART, F.date_trunc(period, "date").cast("date"))
 
 
 def upsert_by_date(
@@ -53,10 +54,11 @@ def upsert_by_date(
     store_path: str,
     table_path: str,
     compute: Callable[[DataFrame], DataFrame],
+    period: str = "month",
 ) -> DataFrame:
-    """Add ``new_rows`` (which carry a ``date`` column) to the store and rebuild the touched months."""
+    """Add ``new_rows`` (which carry a ``date`` column) to the store and rebuild the touched periods; return the whole result."""
     cols = new_rows.columns
-    new_rows = _with_part(new_rows)
+    new_rows = _with_part(new_rows, period)
     touched = new_rows.select(PART).distinct()
     existing = _read_if_exists(spark, store_path)
     if existing is not None:
@@ -66,10 +68,10 @@ def upsert_by_date(
     else:
         fresh = new_rows
     fresh.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(store_path)
-    store = spark.read.parquet(store_path).join(touched, PART, "left_semi").select(*cols)
-    result = _with_part(compute(store))
-    write_partitioned(result.hint("rebalance", PART), table_path, [PART])
-    return result
+    store = spark.read.schema(fresh.schema).parquet(store_path).join(touched, PART, "left_semi").select(*cols)
+    result = _with_part(compute(store), period)
+    replace_partitions(result.hint("rebalance", PART), table_path, [PART])
+    return spark.read.schema(result.schema).parquet(table_path).drop(PART)
 
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:
