@@ -33,6 +33,8 @@ SIGNS = ["licens", "licenc", "permission", "redistribution", "copyright"]
 #: Names of files whose licence holds for their directory.
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([.-][^/]*)?$"
 LIKENESS = 0.7
+#: Parts into which the directories below one ancestor are dealt, so that a common root is no single group.
+PARTS = 32
 
 
 def _signed(text: Column) -> Column:
@@ -98,12 +100,13 @@ def file_licences(files: DataFrame, templates: list[tuple[str, str]] | None = No
 
     holders = own.where(is_file).groupBy(_directory(F.col("path")).alias("above")).agg(
         F.min(F.struct((-F.col("score")).alias("far"), F.col("path").alias("origin"), "license")).alias("held")
-    )
+    ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     folders = files.select(_directory(F.col("path")).alias("folder")).where("folder is not null").distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, F.lit(1), n), "/").alias("above")))
     inherited = (
-        folders.select("folder", F.explode(above).alias("a")).select("folder", "a.*").join(holders, "above")
+        folders.select("folder", F.pmod(F.xxhash64("folder"), F.lit(PARTS)).cast("int").alias("part"), F.explode(above).alias("a"))
+        .select("folder", "part", "a.*").join(holders, ["above", "part"])
         .groupBy("folder").agg(F.max_by("held", "depth").alias("held"))
     )
     rows = files.select("path", F.xxhash64("text").alias("text_key"), _directory(F.col("path")).alias("folder"))
