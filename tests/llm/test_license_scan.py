@@ -1,4 +1,6 @@
-from hourweave.llm.license_scan import TEMPLATES, file_licences
+from pathlib import Path
+
+from hourweave.llm.license_scan import TEMPLATES, file_licences, full_texts
 
 APACHE = "Licensed under the Apache License, Version 2.0."
 
@@ -25,5 +27,30 @@ def test_every_template_finds_itself(spark):
     assert found == {f"{i}/file": name for i, (name, _) in enumerate(TEMPLATES)}
 
 
+def test_whole_licence_files_hold_for_what_lies_below(spark):
+    kept = sorted((Path(__file__).parent / "licence_files").iterdir())
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in kept}
+    assert texts and not set(texts.values()) & {text for _, text in full_texts()}
+    texts |= {f"{name}-own": f"Copyright (c) 2020 Some Authors\n\n{text}" for name, text in full_texts()}
+    rows = [row for name, text in texts.items() for row in ((f"{name}/LICENSE", text), (f"{name}/src/code.py", "print"))]
+    found = {r.path: r.license for r in file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: path.split("/")[0].rsplit("-", 1)[0] for path, _ in rows}
+
+
+def test_headers_over_several_lines_and_declared_identifiers(spark):
+    header = """# Foo is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+import os"""
+    rows = [
+        ("GPL-3.0", header), ("GPL-2.0", header.replace("version 3", "version 2")), ("AGPL-3.0", header.replace("GNU", "GNU Affero")),
+        ("MIT", "// SPDX-License-Identifier: MIT\nuse x;"), ("Zlib OR (MIT AND ISC)", f"/* SPDX-License-Identifier: Zlib OR (MIT AND ISC)*/\n{APACHE}"),
+    ]
+    found = file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {name: name for name, _ in rows}
+
+
 def test_empty_table(spark):
     assert file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
