@@ -21,8 +21,12 @@ from hourweave.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are written in some language; the labelled ones train the model."""
-    return identify(docs, docs.select("text", "lang")).where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    """Documents that are written in some language; the labelled ones train the model.
+
+    Without any labels no language can be told, and all texts with a letter stay.
+    """
+    written = (F.col("lang_pred") != UNDETERMINED) | F.regexp_like("document.text", F.lit(r"\p{L}"))
+    return identify(docs, docs.select("text", "lang")).where(written).select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -35,3 +35,9 @@ def test_stages_on_odd_rows(spark, sf001):
         assert stage(spark, docs.limit(0), sf001).count() == 0
     assert counts == [5, 3, 3, 3]
     assert pipeline.packed(spark, docs, sf001).count() == 3
+
+
+def test_unlabelled_documents_stay(spark, sf001):
+    rows = [(1, "Some words"), (2, "мир"), (3, "12 - 3"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in pipeline.identified(spark, docs, sf001).collect()) == [1, 2]
