@@ -41,8 +41,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = leaked_items(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
-    leaked = leaks.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    leaked = leaks.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return docs.join(leaked, same, "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

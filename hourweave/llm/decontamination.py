@@ -53,35 +53,37 @@ def _shingle_hash(shingle: Column) -> Column:
 
 
 def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, containment) for every item of which a document holds at least ``threshold``.
+    """(doc_id, text_key, item_id, containment) for every item of which a document holds at least ``threshold``.
 
     ``documents`` needs doc_id and text, ``items`` item_id and text; other
     columns are ignored.  Words are lower-cased runs of letters and digits.
     Null and empty texts match nothing, on either side.  An item shorter than
-    ``width`` words is found where its whole word sequence occurs.  Repeated
-    rows give one result row for each doc_id and item_id.
+    ``width`` words is found where its whole word sequence occurs.  ``text_key``,
+    the hash of the text, tells apart documents that share a doc_id or have none;
+    repeated rows give one result row for each doc_id, text_key and item_id.
     """
     shingles = stored(item_shingles(items, width, threshold), "items")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    split = texts.select("doc_id", words(F.col("text")).alias("words"))
+    split = texts.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
     found = None
     for row in shingles.select("width").distinct().sort("width").collect():  # one width, and any shorter ones of short items
         size = row["width"]
         known = shingles.where(F.col("width") == size)
         sketches = known.where("sketched").select("hash").distinct()
-        hashes = split.select("doc_id", F.explode(_each_shingle(size, _shingle_hash)).alias("hash"))
-        candidates = hashes.join(sketches, "hash").select(F.col("doc_id").alias("candidate")).distinct()
-        held = split.join(candidates, F.col("doc_id").eqNullSafe(F.col("candidate")), "left_semi").select(
-            "doc_id", F.explode(F.array_distinct(_each_shingle(size, _joined))).alias("shingle")
+        hashes = split.select("doc_id", "text_key", F.explode(_each_shingle(size, _shingle_hash)).alias("hash"))
+        candidates = hashes.join(sketches, "hash").select(F.col("doc_id").alias("candidate"), F.col("text_key").alias("key")).distinct()
+        same = F.col("doc_id").eqNullSafe(F.col("candidate")) & (F.col("text_key") == F.col("key"))
+        held = split.join(candidates, same, "left_semi").select(
+            "doc_id", "text_key", F.explode(F.array_distinct(_each_shingle(size, _joined))).alias("shingle")
         )
         shares = (
-            held.join(known.select("item_id", "n", "shingle"), "shingle").groupBy("doc_id", "item_id", "n")
+            held.join(known.select("item_id", "n", "shingle"), "shingle").groupBy("doc_id", "text_key", "item_id", "n")
             .agg(F.count_distinct("shingle").alias("held"))
-            .select("doc_id", "item_id", (F.col("held") / F.col("n")).alias("containment")).where(F.col("containment") >= threshold)
+            .select("doc_id", "text_key", "item_id", (F.col("held") / F.col("n")).alias("containment")).where(F.col("containment") >= threshold)
         )
         found = shares if found is None else found.union(shares)
     if found is None:
-        return texts.limit(0).crossJoin(items.select("item_id").limit(0)).select("doc_id", "item_id", F.lit(0.0).alias("containment"))
+        return texts.limit(0).crossJoin(items.select("item_id").limit(0)).select("doc_id", F.lit(0).cast("long").alias("text_key"), "item_id", F.lit(0.0).alias("containment"))
     return found
 
 

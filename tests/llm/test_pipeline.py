@@ -41,3 +41,13 @@ def test_unlabelled_documents_stay(spark, sf001):
     rows = [(1, "Some words"), (2, "мир"), (3, "12 - 3"), (4, ""), (5, None)]
     docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in pipeline.identified(spark, docs, sf001).collect()) == [1, 2]
+
+
+def test_clean_documents_stay_beside_leaked_ones_of_the_same_id(spark, sf001):
+    item = read_table(spark, sf001, "benchmark", ["text"]).where("length(text) > 100").first().text
+    words = item.split()
+    halves = [" ".join(words[:len(words) // 2 + 2]), " ".join(words[len(words) // 2 - 2:])]
+    rows = [(None, item), (None, "clean text without an id"), (1, f"before {item} after"), (1, "clean text"), *((2, half) for half in halves), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = pipeline.without_test_items(spark, docs, sf001).collect()
+    assert {(r.doc_id, r.text) for r in left} == {rows[1], rows[3], *rows[4:]}
