@@ -168,14 +168,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     vec_id, and a vector is never its own neighbour.  Vectors that are null,
     empty or zero, or hold null or non-finite components, take no part, nor do
     rows without vec_id; vectors of different lengths never match.  Of a
-    repeated vec_id one row counts.  With fewer than k candidates all found are
+    repeated vec_id the row with the smallest vector counts.  With fewer than k candidates all found are
     returned; empty tables give an empty result.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")
         fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-        return rows.where("vec_id is not null and embedding is not null").where(fine).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+        found = rows.where("vec_id is not null and embedding is not null").where(fine).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+        return found.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     vectors, queries = usable(vectors), usable(queries)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))

@@ -46,3 +46,15 @@ def test_ties_lengths_and_unusable_vectors(spark):
     assert hits / sum(map(len, known.values())) > 0.9
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 206] == [207]
     assert nearest_vectors(table.limit(0), table.where(F.lit(False))).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, 4)) * 0.1 + 1)]
+    table = spark.createDataFrame([*rows, *rows[:3] * 50], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, table, 5).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert {q: len(set(ids)) for q, ids in found.items()} == dict.fromkeys(range(60), 5)
+    known = plain(rows, 5)
+    assert sum(len(set(ids) & {i for i, _ in known[q]}) for q, ids in found.items()) > 0.95 * 300
