@@ -7,6 +7,10 @@ that a neighbour lies in a bucket is known.  A query visits the buckets of each
 table from the likeliest on, until they hold a wanted share of its neighbours.
 Vectors in visited buckets are ranked by their exact inner product.
 
+The first search assumes one distance for all queries.  Those whose neighbours
+turn out to lie farther away are searched again with their own distance, and
+those that found too few are compared with all vectors.
+
 Inner products are turned into distances by scaling vectors to a common bound
 and adding the component that puts them on the unit sphere.
 """
@@ -33,6 +37,8 @@ WANTED = 0.97
 SAMPLE = 64
 #: Vectors of a bucket that are compared in one block; larger buckets are split.
 BLOCK = 20_000
+#: The same where queries are compared with all vectors.
+ALL_BLOCK = 2_000
 SEED = 7
 
 _normal = np.vectorize(lambda z: (1 + erf(z / sqrt(2))) / 2, otypes=[float])
@@ -80,9 +86,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
-def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of a batch, vectors of one length at a time."""
-    ids = np.array(batch.column("vec_id").to_pylist(), np.int64)
+def _by_size(batch: pa.RecordBatch, key: str = "vec_id", kind: type = np.int64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids, or another column, and vectors of a batch, vectors of one length at a time."""
+    ids = np.array(batch.column(key).to_pylist(), kind)
     vectors = batch.column("vector").to_pylist()
     sizes = np.array([len(v) for v in vectors])
     for size in np.unique(sizes):
@@ -132,17 +138,17 @@ def _keyed(rows: np.ndarray, ids: np.ndarray, table: int, buckets: np.ndarray) -
     return pa.RecordBatch.from_arrays(columns, ["size", "probe", "bucket", "vec_id", "vector"])
 
 
-def _probes(queries: DataFrame, distance: float) -> DataFrame:
-    """The same columns for queries: one row for each bucket that a query visits."""
+def _probes(queries: DataFrame) -> DataFrame:
+    """The same columns for queries (vec_id, vector, distance): one row for each bucket that a query visits."""
     share = 1 - (1 - WANTED) ** (1 / TABLES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, rows in _by_size(batch):
+            for (ids, rows), (distances, _) in zip(_by_size(batch), _by_size(batch, "distance", np.float64)):
                 sphere = np.column_stack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros(len(rows))])
                 for table in range(TABLES):
                     for at, place in enumerate(_places(sphere, table)):
-                        buckets = likely_buckets(place, distance, share)
+                        buckets = likely_buckets(place, distances[at], share)
                         yield _keyed(np.repeat(rows[at:at + 1], len(buckets), axis=0), np.repeat(ids[at], len(buckets)), table, buckets)
 
     return queries.mapInArrow(run, "size int, probe int, bucket long, vec_id long, vector array<double>")
@@ -160,34 +166,12 @@ def _nearest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
             yield int(own), int(ids[some[at]]), float(exact[at])
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """The k nearest of ``vectors`` for each of ``queries``: (query_id, rank, vec_id, score).
-
-    Both tables need vec_id and embedding; other columns are ignored.  ``score``
-    is the inner product in double precision; equal scores go to the smaller
-    vec_id, and a vector is never its own neighbour.  Vectors that are null,
-    empty or zero, or hold null or non-finite components, take no part, nor do
-    rows without vec_id; vectors of different lengths never match.  Of a
-    repeated vec_id the row with the smallest vector counts.  With fewer than k candidates all found are
-    returned; empty tables give an empty result.
-    """
-
-    def usable(rows: DataFrame) -> DataFrame:
-        vector = F.col("embedding").cast("array<double>")
-        fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-        found = rows.where("vec_id is not null and embedding is not null").where(fine).select(F.col("vec_id").cast("long"), vector.alias("vector"))
-        return found.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-    vectors, queries = usable(vectors), usable(queries)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    bound = (vectors.agg(F.max(length)).first()[0] or 1.0) * (1 + 1e-9)
-    distance = _neighbour_distance(vectors, queries, bound, k)
-
+def _compared(index: DataFrame, asking: DataFrame, k: int, most: int) -> DataFrame:
+    """(query_id, vec_id, score): the k best of each block of at most about ``most`` vectors, for the queries that visit its bucket."""
     key = ["size", "probe", "bucket"]
-    index = stored(_index(vectors, bound), "buckets")
-    blocks = index.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = index.groupBy(*key).agg(F.ceil(F.count("*") / most).cast("int").alias("blocks"))
     held = index.join(blocks, key).select(*key, F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.lit(0).alias("asks"), "vec_id", "vector")
-    asked = _probes(queries.repartition("vec_id"), distance).join(blocks, key).select(
+    asked = asking.join(blocks, key).select(
         *key, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("asks"), "vec_id", "vector"
     )
 
@@ -215,11 +199,57 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["query_id", "vec_id", "score"])
 
     order = [*key, "block", "asks"]
-    scored = held.union(asked).repartition(*order[:-1]).sortWithinPartitions(*order).mapInArrow(run, "query_id long, vec_id long, score double")
+    return held.union(asked).repartition(*order[:-1]).sortWithinPartitions(*order).mapInArrow(run, "query_id long, vec_id long, score double")
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The k nearest of ``vectors`` for each of ``queries``: (query_id, rank, vec_id, score).
+
+    Both tables need vec_id and embedding; other columns are ignored.  ``score``
+    is the inner product in double precision; equal scores go to the smaller
+    vec_id, and a vector is never its own neighbour.  Vectors that are null,
+    empty or zero, or hold null or non-finite components, take no part, nor do
+    rows without vec_id; vectors of different lengths never match.  Of a
+    repeated vec_id the row with the smallest vector counts.  With fewer than k candidates all found are
+    returned; empty tables give an empty result.
+    """
+
+    def usable(rows: DataFrame) -> DataFrame:
+        vector = F.col("embedding").cast("array<double>")
+        fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
+        found = rows.where("vec_id is not null and embedding is not null").where(fine).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+        return found.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+    vectors, queries = usable(vectors), usable(queries)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    bound = (vectors.agg(F.max(length)).first()[0] or 1.0) * (1 + 1e-9)
+    distance = _neighbour_distance(vectors, queries, bound, k)
+
+    index = stored(_index(vectors, bound), "buckets")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    few = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k * TABLES)  # a pair may come from each table
-    once = few.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def ranked(scored: DataFrame, copies: int) -> DataFrame:
+        few = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k * copies)
+        once = few.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    asking = _probes(queries.repartition("vec_id").withColumn("distance", F.lit(distance)))
+    first = stored(ranked(_compared(index, asking, k, BLOCK), TABLES), "first-neighbours")  # a pair may come from each table
+
+    reached = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("least"))
+    own = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("least") / length / bound))
+    open_ones = stored(
+        queries.join(reached, "vec_id", "left").select("vec_id", "vector", F.when(F.col("found") >= k, own).alias("distance"))
+        .where(F.col("distance").isNull() | (F.col("distance") > distance)),
+        "far-queries",
+    )
+    farther = _compared(index, _probes(open_ones.where("distance is not null").repartition("vec_id")), k, BLOCK)
+    everything = index.where("probe = 0").withColumn("bucket", F.lit(0).cast("long"))
+    lone = open_ones.where("distance is null").select(
+        F.size("vector").alias("size"), F.lit(0).alias("probe"), F.lit(0).cast("long").alias("bucket"), "vec_id", "vector"
+    )
+    again = farther.union(_compared(everything, lone, k, ALL_BLOCK))
+    return ranked(first.select("query_id", "vec_id", "score").union(again), TABLES + 1)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

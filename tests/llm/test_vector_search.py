@@ -58,3 +58,21 @@ def test_repeated_rows_take_no_places(spark):
     assert {q: len(set(ids)) for q, ids in found.items()} == dict.fromkeys(range(60), 5)
     known = plain(rows, 5)
     assert sum(len(set(ids) & {i for i, _ in known[q]}) for q, ids in found.items()) > 0.95 * 300
+
+
+def test_lone_queries_among_tight_groups(spark):
+    rng = np.random.default_rng(2)
+
+    def directions(n):
+        rows = rng.standard_normal((n, 16))
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    groups = np.repeat(directions(40), 50, axis=0) + 0.01 * rng.standard_normal((2000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([groups, directions(60)]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, table.where("vec_id % 2 = 0 or vec_id >= 2000"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    known = plain(rows, 20)
+    assert all(len(ids) == 20 for ids in found.values())
+    assert sum(len(found[q] & {i for i, _ in known[q]}) for q in range(2000, 2060)) > 0.93 * 20 * 60
