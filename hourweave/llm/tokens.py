@@ -90,10 +90,14 @@ class Encoder:
     def _merged(self, text: str) -> bytes:
         return b"".join(self.merger.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes() for part in split_safely(text))
 
+    def _by_library(self, text: str) -> bytes:
+        """Ids from the library; cut only for byte-level files, where words start at the same places in the parts."""
+        parts = split_safely(text) if self.merger else [text]
+        return b"".join(np.array(self.library([part])[0], "<u4").tobytes() for part in parts)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         quick = [self.merger is not None and not text.translate(None, _SETTLED) for text in texts]
-        rest = iter(self.library([text.decode() for text, q in zip(texts, quick) if not q]))
-        return [self._merged(text.decode()) if q else np.array(next(rest), "<u4").tobytes() for text, q in zip(texts, quick)]
+        return [self._merged(text.decode()) if q else self._by_library(text.decode()) for text, q in zip(texts, quick)]
 
 
 @lru_cache(maxsize=2)

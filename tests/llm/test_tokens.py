@@ -38,6 +38,15 @@ def test_long_texts_are_cut_where_tokens_stay_the_same():
         assert [i for p in parts for i in known.encode(p, add_special_tokens=False).ids] == known.encode(text or "", add_special_tokens=False).ids
 
 
+def test_long_texts_with_any_character_are_cut():
+    encoder, sizes = Encoder(tokenizer_path("byte_bpe_50k.json")), []
+    whole = encoder.library
+    encoder.library = lambda texts: sizes.extend(map(len, texts)) or whole(texts)
+    text = "“long words” 中文, " * 150_000
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == whole([text])[0]
+    assert len(sizes) > 1 and max(sizes) < 1.1 * (1 << 20)
+
+
 def test_counts(spark):
     import sentencepiece
 
