@@ -1,10 +1,9 @@
-"""Encoding into and decoding from sentencepiece ids, with every distinct word segmented once.
+"""Encoding into and decoding from sentencepiece ids, with distinct words segmented once.
 
 Where no piece of a vocabulary reaches over the mark that stands for a space,
-a text's ids are those of its marked words in a row.  Texts are first coded as
-places in a small dictionary of their own slice; the distinct words of all
-dictionaries are segmented, and the ids are joined back by place.  What is
-shuffled are word numbers and dictionaries, never the texts.
+a text's ids are those of its marked words in a row.  Some megabytes of texts at
+a time are turned into places in a table of their distinct words; each word of
+the table is segmented once, and its ids are put back at all its places.
 """
 
 from __future__ import annotations
@@ -15,12 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourweave.llm.arrow_text import slices, utf8
-from hourweave.llm.stored import stored
 from hourweave.llm.tokens import tokenizer_path
 from hourweave.sources.tables import read_table
 
@@ -47,45 +44,6 @@ def models(path: str):
     return model, SentencePieceProcessor(model_proto=content + _AS_IT_IS)
 
 
-def _coded(documents: DataFrame, path: str) -> DataFrame:
-    """A row per slice of documents: their ids, their words as places in the slice's dictionary, and the dictionary."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, number = models(path)[0], TaskContext.get().partitionId() << 32
-        for part in slices(batches, "text"):
-            places: dict[str, int] = {}
-            coded = [
-                np.array([places.setdefault(word, len(places)) for word in _WORD.findall(model.normalize(text.decode()))], "<u4")
-                for text in utf8(part.column("text"))
-            ]
-            width = "<u2" if len(places) <= 1 << 16 else "<u4"
-            words = pa.array([c.astype(width).tobytes() for c in coded], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([number], pa.int64()), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), pa.array([list(places)], pa.list_(pa.string())),
-                ],
-                ["slice", "doc_ids", "words", "dictionary"],
-            )
-            number += 1
-
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "slice long, doc_ids array<long>, words array<binary>, dictionary array<string>")
-
-
-def _segmented(words: DataFrame, path: str) -> DataFrame:
-    """(word, ids) of a table of distinct marked words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "word"):
-            found = models(path)[1].encode(part.column("word").to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("word"), pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.binary())], ["word", "ids"]
-            )
-
-    return words.mapInArrow(run, "word string, ids binary")
-
-
 def encode_pieces(documents: DataFrame, path: str) -> DataFrame:
     """(doc_id, ids) of every row of ``documents`` (doc_id, text).
 
@@ -95,27 +53,22 @@ def encode_pieces(documents: DataFrame, path: str) -> DataFrame:
     the text.  A null text reads as empty.  Repeated rows are encoded each,
     other columns are ignored, and an empty table gives an empty result.
     """
-    coded = stored(_coded(documents, path), "words")
-    words = coded.select("slice", F.posexplode("dictionary").alias("place", "word"))
-    known = stored(_segmented(words.select("word").distinct(), path), "word-ids")
-    dictionaries = words.join(known, "word").groupBy("slice").agg(F.collect_list(F.struct("place", "ids")).alias("entries"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = models(path)[0]
+        model, of_words = models(path)
         begin, end = (np.array([i], "<u4").tobytes() if i >= 0 else b"" for i in (model.bos_id(), model.eos_id()))
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc_ids, words, entries = (batch.column(c).slice(row, 1).flatten() for c in ("doc_ids", "words", "entries"))
-                ids: list[bytes] = [b""] * len(entries)
-                for place, found in zip(entries.field("place").to_pylist(), entries.field("ids").to_pylist()):
-                    ids[place] = found
-                width = "<u2" if len(ids) <= 1 << 16 else "<u4"
-                texts = [b"".join([begin, *map(ids.__getitem__, np.frombuffer(w, width).tolist()), end]) for w in words.to_pylist()]
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(texts, pa.binary())], ["doc_id", "ids"])
-
-    return coded.drop("dictionary").join(dictionaries, "slice", "left").select("doc_ids", "words", "entries").mapInArrow(
-        run, "doc_id long, ids binary"
-    )
+        for part in slices(batches, "text"):
+            places: dict[str, int] = {}
+            texts = [
+                np.array([places.setdefault(word, len(places)) for word in _WORD.findall(model.normalize(text.decode()))], "<u4")
+                for text in utf8(part.column("text"))
+            ]
+            table = [np.array(ids, "<u4").tobytes() for ids in of_words.encode(list(places), num_threads=1)]
+            ids = [b"".join([begin, *map(table.__getitem__, text.tolist()), end]) for text in texts]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, ids binary")
 
 
 def decode_pieces(encoded: DataFrame, path: str) -> DataFrame:

@@ -42,12 +42,6 @@ def test_odd_tables(spark, odd):
     assert encode_pieces(docs.limit(0), PATH).count() == 0
 
 
-def test_more_words_than_short_numbers_hold(spark):
-    text = " ".join(map(str, range(70_000)))
-    ids = encode_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), PATH).first().ids
-    assert np.frombuffer(ids, "<u4").tolist() == SentencePieceProcessor(model_file=PATH).encode(text, add_bos=True, add_eos=True)
-
-
 def test_pieces_over_spaces_are_refused(tmp_path):
     from hourweave.llm.piece_encoding import models
 
