@@ -29,21 +29,23 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return identify(docs, docs.select("text", "lang")).where(written).select("document.*")
 
 
+def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of documents with findings (doc_id, text_key): rows of one id are told apart by their text."""
+    keyed = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    return keyed.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key")), how)
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id, and one of its repeated rows."""
     groups = near_duplicate_groups(docs, width=3, radius=2).where("stays")
-    kept = groups.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    once = docs.join(kept, same, "left_semi").withColumn("_key", F.xxhash64("text"))
-    return once.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+    return _matched(docs, groups, "left_semi").dropDuplicates(["id", "key"]).select("document.*")
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; repeated rows stay."""
     leaks = leaked_items(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
-    leaked = leaks.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(leaked, same, "left_anti")
+    return _matched(docs, leaks, "left_anti").select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

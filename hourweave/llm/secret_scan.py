@@ -56,8 +56,12 @@ def candidates(text: bytes) -> list[tuple[int, int, int, bytes]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     base = sorted(found)
+    passed = reach = 0  # findings that start before the token's end, and where the last of them ends
     for m in _DENSE.finditer(text):
-        if _dense(m[0]) and not any(start < m.end() and m.start() < stop for start, _, stop, _ in base):
+        while passed < len(base) and base[passed][0] < m.end():
+            reach = max(reach, base[passed][2])
+            passed += 1
+        if reach <= m.start() and _dense(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
@@ -136,20 +140,26 @@ def _masked(text: str | None, spans: list[tuple[int, int]], mask: str) -> str |
 
 def mask_live_secrets(documents: DataFrame, secrets: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every live-looking secret replaced by ``mask``; all columns and rows are kept."""
+    # Numbered names keep the document's own columns apart from those joined here.
     names = documents.columns
+    numbered = documents.toDF(*(f"c{i}" for i in range(len(names))))
+    doc_id, text = (f"c{names.index(name)}" for name in ("doc_id", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            texts = part.column("text").to_pylist()
-            for row, spans in enumerate(part.column("_spans").to_pylist()):
+        for part in slices(batches, text):
+            texts = part.column(text).to_pylist()
+            for row, spans in enumerate(part.column("spans").to_pylist()):
                 texts[row] = _masked(texts[row], [(s["start"], s["stop"]) for s in spans or []], mask)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names], names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if c == text else part.column(c) for c in numbered_names], numbered_names
+            )
 
+    numbered_names = numbered.columns
     live = secrets.select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.filter("secrets", lambda s: s["live"]).alias("_spans")
-    ).where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return documents.join(live, same, "left").select(*names, "_spans").mapInArrow(run, documents.schema)
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.filter("secrets", lambda s: s["live"]).alias("spans")
+    ).where(F.size("spans") > 0).dropDuplicates(["id", "key"])
+    same = F.col(doc_id).eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("key"))
+    return numbered.join(live, same, "left").select(*numbered_names, "spans").mapInArrow(run, numbered.schema).toDF(*names)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Longer texts are encoded in parts of about so many characters, where they can be cut safely.
-LONG = 1 << 20
+LONG = 1 << 18
 
 #: How byte-level tokenizers split text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,16 +88,31 @@ class Encoder:
             self.library = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _merged(self, text: str) -> bytes:
-        return b"".join(self.merger.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes() for part in split_safely(text))
+        return self.merger.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    def _by_library(self, text: str) -> bytes:
-        """Ids from the library; cut only for byte-level files, where words start at the same places in the parts."""
-        parts = split_safely(text) if self.merger else [text]
-        return b"".join(np.array(self.library([part])[0], "<u4").tobytes() for part in parts)
+    def _by_library(self, texts: list[str]) -> list[bytes]:
+        return [np.array(ids, "<u4").tobytes() for ids in self.library(texts)]
+
+    def _in_parts(self, text: str, quick: bool) -> bytes:
+        """Ids of a long text; what can't be cut goes to the library, since tiktoken gives up on long runs of one kind."""
+        return b"".join(
+            self._merged(part) if quick and len(part) <= 2 * LONG else self._by_library([part])[0] for part in split_safely(text)
+        )
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        quick = [self.merger is not None and not text.translate(None, _SETTLED) for text in texts]
-        return [self._merged(text.decode()) if q else self._by_library(text.decode()) for text, q in zip(texts, quick)]
+        """Ids of each text; those for the library go there in one batch."""
+        ids, rest = [b""] * len(texts), []
+        for row, text in enumerate(texts):
+            quick = self.merger is not None and not text.translate(None, _SETTLED)
+            if self.merger and len(text) > LONG:
+                ids[row] = self._in_parts(text.decode(), quick)
+            elif quick:
+                ids[row] = self._merged(text.decode())
+            else:
+                rest.append(row)
+        for row, found in zip(rest, self._by_library([texts[row].decode() for row in rest])):
+            ids[row] = found
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -24,8 +24,8 @@ def test_whole_run(spark, data_root, folder):
 
 def test_stages_on_odd_rows(spark, sf001):
     text = "Some words that are long enough to stand for a document of its own in this test"
-    schema = "doc_id long, text string, lang string, source string, n_chars int, score string, document string, secrets string, item_id string"
-    rows = [(i, t, "en", "s", 1, "x", "y", "z", "w") for i, t in [(1, text), (1, text), (2, text), (None, "other words here entirely"), (3, None), (4, ""), (1, "same id but another text")]]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, score string, document string, secrets string, item_id string, _id string, _key string, _spans string, id string, key string, spans string, found_id string"
+    rows = [(i, t, "en", "s", 1, "x", "y", "z", "w", *"abcdefg") for i, t in [(1, text), (1, text), (2, text), (None, "other words here entirely"), (3, None), (4, ""), (1, "same id but another text")]]
     docs = spark.createDataFrame(rows, schema)
     counts = []
     for _, stage in pipeline.STAGES[:-1]:

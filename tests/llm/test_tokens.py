@@ -47,6 +47,13 @@ def test_long_texts_with_any_character_are_cut():
     assert len(sizes) > 1 and max(sizes) < 1.1 * (1 << 20)
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", "x", "é", "말", "\u3000", " \n"])
+def test_long_runs(unit):
+    text = "Before. " + unit * (2_000_000 // len(unit)) + " after"
+    known = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(Encoder(tokenizer_path("byte_bpe_50k.json")).encode([text.encode()])[0], "<u4").tolist() == known
+
+
 def test_counts(spark):
     import sentencepiece
 
