@@ -37,32 +37,45 @@ def free_cumulative(cells: DataFrame) -> DataFrame:
 _FOLD = """
 aggregate(
   rows,
-  named_struct('f', CAST(NULL AS BIGINT), 'i', 0, 'out', CAST(array() AS ARRAY<BIGINT>)),
-  (s, r) -> named_struct(
-    'f', CASE WHEN s.i = 0 AND r.hour = {reset} THEN cap
-              WHEN s.i = 0 THEN least(cap, greatest(0, cap + r.cars_out - r.cars_in))
-              ELSE least(cap, greatest(0, s.f + r.cars_out - r.cars_in)) END,
-    'i', s.i + 1,
-    'out', array_append(s.out,
-              CASE WHEN s.i = 0 AND r.hour = {reset} THEN cap
-                   WHEN s.i = 0 THEN least(cap, greatest(0, cap + r.cars_out - r.cars_in))
-                   ELSE least(cap, greatest(0, s.f + r.cars_out - r.cars_in)) END)),
-  s -> s.out
+  CAST(array() AS ARRAY<BIGINT>),
+  (free, r) -> array_append(free,
+    CASE WHEN cap IS NULL THEN NULL
+         WHEN size(free) = 0 AND r.hour = {reset} THEN cap
+         ELSE least(cap, greatest(0, coalesce(try_element_at(free, -1), cap) + r.cars_out - r.cars_in)) END)
 )
 """
 
 
-def free_bounded(cells: DataFrame, reset_hour: int = 7, last_hour: int = 23) -> DataFrame:
-    """(lot, date, hour, free, free_share) resetting to full at ``reset_hour`` and clipping every step.
+def bounded_days(cells: DataFrame, reset_hour: int = 7, last_hour: int = 23) -> DataFrame:
+    """(lot, date, hour, cars_in, capacity, free), full at ``reset_hour`` and clipped at every step.
 
-    C is the capacity of the day's earliest row from ``reset_hour`` on; the
-    share is free / C, 0 when C is 0 or NULL.
+    The capacity is that of the day's earliest row from ``reset_hour`` on; where
+    it is NULL, so are the free spaces of that day.
     """
     day = cells.where(F.col("hour").between(reset_hour, last_hour)).groupBy("lot", "date").agg(
         F.array_sort(F.collect_list(F.struct("hour", "capacity", "cars_in", "cars_out"))).alias("rows")
     )
     day = day.withColumn("cap", F.element_at("rows", 1).capacity)
     day = day.withColumn("frees", F.expr(_FOLD.format(reset=reset_hour)))
-    out = day.select("lot", "date", "cap", F.inline(F.arrays_zip(F.col("rows.hour").alias("hour"), F.col("frees").alias("free"))))
-    share = F.when(F.col("cap").isNull() | (F.col("cap") == 0), F.lit(0.0)).otherwise(F.col("free") / F.col("cap"))
-    return out.select("lot", "date", "hour", F.col("free").cast("bigint"), share.alias("free_share"))
+    hours = F.arrays_zip(F.col("rows.hour").alias("hour"), F.col("rows.cars_in").alias("cars_in"), F.col("frees").alias("free"))
+    return day.select("lot", "date", F.col("cap").alias("capacity"), F.inline(hours)).withColumn("free", F.col("free").cast("bigint"))
+
+
+def free_bounded(cells: DataFrame, reset_hour: int = 7, last_hour: int = 23) -> DataFrame:
+    """(lot, date, hour, free, free_share) of ``bounded_days``; the share is free / capacity, 0 when that is 0 or NULL."""
+    capacity = F.col("capacity")
+    share = F.when(capacity.isNull() | (capacity == 0), F.lit(0.0)).otherwise(F.col("free") / capacity)
+    return bounded_days(cells, reset_hour, last_hour).select("lot", "date", "hour", "free", share.alias("free_share"))
+
+
+def full_periods(days: DataFrame) -> DataFrame:
+    """Longest runs of consecutive full hours per lot and date: start_hour, end_hour, hours and the cars that still entered.
+
+    Within a run the hour and its rank among the full hours grow alike, so
+    their difference names the run.  Days without a capacity are never full.
+    """
+    full = days.where((F.col("capacity") > 0) & (F.col("free") == 0))
+    rank = F.row_number().over(Window.partitionBy("lot", "date").orderBy("hour"))
+    return full.withColumn("run", F.col("hour") - rank).groupBy("lot", "date", "run").agg(
+        F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"), F.count("*").cast("int").alias("hours"), F.sum("cars_in").alias("cars_in"),
+    ).drop("run")

@@ -77,6 +77,25 @@ def area_trip_filter(spark: SparkSession, data_dir: str, folder: str | None = No
     )
 
 
+def district_bike_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between every pair of districts by day type, and their share of the origin's trips.
+
+    Places outside all districts are one NULL district.  Trips are added up per
+    pair of docks before districts are attached, so a busy dock is small by then.
+    """
+    rows = C.bike_rows(spark, data_dir).where(
+        (F.col("basis") == C.BIKE_DEPARTURE) & F.col("end_dock_id").isNotNull() & F.col("date").isNotNull())
+    days = rows.groupBy("start_dock_id", "end_dock_id", "date").agg(F.sum("trip_count").alias("trips"))
+    pairs = C.with_rest_work(days, C.calendar_flags(spark, data_dir)).groupBy("start_dock_id", "end_dock_id", "day_type").agg(F.sum("trips").alias("trips"))
+    places = docks_in_district(spark, data_dir).groupBy("dock_id").agg(F.min("district_code").alias("district"))
+    for end in ("origin", "destination"):
+        dock = "start_dock_id" if end == "origin" else "end_dock_id"
+        pairs = pairs.join(places.select(F.col("dock_id").alias(dock), F.col("district").alias(f"{end}_district")), dock, "left")
+    matrix = pairs.groupBy("origin_district", "destination_district", "day_type").agg(F.sum("trips").alias("trips")).where("trips > 0")
+    of_origin = F.sum("trips").over(Window.partitionBy("origin_district", "day_type"))
+    return matrix.withColumn("share", F.col("trips") / of_origin)
+
+
 VIEWS = [
     ("departures", C.BIKE_DEPARTURE, "start_dock_id"),
     ("arrivals", C.BIKE_ARRIVAL, "end_dock_id"),

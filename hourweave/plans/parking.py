@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourweave.functions.calendar import WEEKDAY_NAMES, weekday_name, weekend_or_weekday
-from hourweave.functions.text import station_key
-from hourweave.operators.occupancy import free_bounded, free_cumulative
+from hourweave.functions.text import station_key, trim_unicode
+from hourweave.operators.occupancy import bounded_days, free_bounded, free_cumulative, full_periods
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson_over
 from hourweave.plans import common as C
@@ -29,6 +29,26 @@ def free_share_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_bounded(C.parking_hourly_cells(spark, data_dir))
 
 
+def full_car_park_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each car park was full: every unbroken run of hours without a free space, and the cars that still entered."""
+    return full_periods(bounded_days(C.parking_hourly_cells(spark, data_dir)))
+
+
+def district_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars, usage time, source rows and reporting car parks per district and date of the daily exports.
+
+    Copies are dropped once dates and counts are read, so a row exported again
+    with another date format still counts once.
+    """
+    rows = C.parking_daily_rows(spark, data_dir).where(
+        F.col("date").isNotNull() & F.col("cars").isNotNull() & F.col("district_code").isNotNull()
+    ).dropDuplicates(["date", "district_code", "lot", "cars", "usage_time"])
+    return rows.groupBy("district_code", "date").agg(
+        F.sum("cars").alias("cars"), F.coalesce(F.sum("usage_time"), F.lit(0.0)).alias("usage_time"),
+        F.count("*").alias("source_rows"), F.count_distinct(trim_unicode(F.col("lot"))).alias("lots"),
+    )
+
+
 def stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median net arrivals (in - out) per lot, day type and hour over the dates having that hour."""
     cells = C.with_rest_work(C.parking_hourly_cells(spark, data_dir), C.calendar_flags(spark, data_dir))
@@ -147,21 +167,40 @@ SELECT source, site, CASE WHEN isodow(date) >= 6 OR hol.day IS NOT NULL THEN 're
 FROM d LEFT JOIN hol ON d.date = hol.day WHERE date IS NOT NULL GROUP BY ALL
 """
 
-FREE_SHARE_BOUNDED_SQL = f"""
-WITH RECURSIVE {PARKING_CELLS.strip()}, r AS (
+_FREE = f"""
+{PARKING_CELLS.strip()}, r AS (
   SELECT lot, date, hour, cars_in, cars_out, row_number() OVER (PARTITION BY lot, date ORDER BY hour) AS rn,
          first_value(capacity) OVER (PARTITION BY lot, date ORDER BY hour
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cap
   FROM cells WHERE hour BETWEEN 7 AND 23
 ), f AS (
-  SELECT lot, date, hour, rn, cap,
-         CASE WHEN hour = 7 THEN cap ELSE least(cap, greatest(0, cap + cars_out - cars_in)) END AS free
+  SELECT lot, date, hour, cars_in, rn, cap,
+         CASE WHEN cap IS NULL THEN NULL WHEN hour = 7 THEN cap ELSE least(cap, greatest(0, cap + cars_out - cars_in)) END AS free
   FROM r WHERE rn = 1
   UNION ALL
-  SELECT r.lot, r.date, r.hour, r.rn, r.cap, least(r.cap, greatest(0, f.free + r.cars_out - r.cars_in))
+  SELECT r.lot, r.date, r.hour, r.cars_in, r.rn, r.cap,
+         CASE WHEN r.cap IS NOT NULL THEN least(r.cap, greatest(0, f.free + r.cars_out - r.cars_in)) END
   FROM f JOIN r ON r.lot = f.lot AND r.date = f.date AND r.rn = f.rn + 1
-)
+)"""
+
+FREE_SHARE_BOUNDED_SQL = f"""
+WITH RECURSIVE {_FREE.strip()}
 SELECT lot, date, hour, CAST(free AS BIGINT) AS free,
        CASE WHEN cap IS NULL OR cap = 0 THEN 0.0 ELSE free / cap END AS free_share
 FROM f
 """
+
+FULL_CAR_PARK_PERIODS_SQL = f"""
+WITH RECURSIVE {_FREE.strip()}, runs AS (
+  SELECT lot, date, hour, cars_in, hour - row_number() OVER (PARTITION BY lot, date ORDER BY hour) AS run FROM f WHERE cap > 0 AND free = 0
+)
+SELECT lot, date, min(hour) AS start_hour, max(hour) AS end_hour, CAST(count(*) AS INTEGER) AS hours, CAST(sum(cars_in) AS BIGINT) AS cars_in
+FROM runs GROUP BY lot, date, run
+"""
+
+DISTRICT_DAILY_USAGE_SQL = f"""
+WITH {PARKING_DAILY_ROWS.strip()}
+SELECT district_code, date, CAST(sum(cars) AS BIGINT) AS cars, coalesce(sum(usage_time), 0) AS usage_time, count(*) AS source_rows,
+       count(DISTINCT {TRIM.format(c='lot')}) AS lots
+FROM (SELECT DISTINCT * FROM pd_rows) WHERE date IS NOT NULL AND cars IS NOT NULL AND district_code IS NOT NULL GROUP BY ALL
+"""

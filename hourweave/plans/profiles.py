@@ -140,6 +140,30 @@ def hourly_parking_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("lot", "date", "hour", "district_code", (F.col("cars") * F.col("share")).alias("estimated_cars"))
 
 
+def hourly_estimate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the blended hourly shares on car parks whose hourly arrivals are known, per lot, district and day type.
+
+    Each day's arrivals are spread over the hours 6-23 by the district's shares
+    and compared with the arrivals of every hour, absent ones as 0.
+    """
+    cells = C.parking_hourly_cells(spark, data_dir).where(F.col("hour").between(6, 23))
+    days = cells.groupBy("lot", "date").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "cars_in"))).alias("arrivals"), F.sum("cars_in").alias("total")).where("total > 0")
+    shares = blended_share_weights(spark, data_dir).groupBy("district_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "share"))).alias("shares"))
+    lots = C.registry_lots(spark, data_dir, "parking_hourly").join(shares, "district_code")
+    grid = C.with_rest_work(days.join(lots, "lot"), C.calendar_flags(spark, data_dir)).select(
+        "*", F.explode(F.sequence(F.lit(6), F.lit(23))).alias("hour"))
+    actual = F.coalesce(F.try_element_at("arrivals", F.col("hour")), F.lit(0))
+    estimate = F.col("total") * F.coalesce(F.try_element_at("shares", F.col("hour")), F.lit(0.0))
+    hours = grid.groupBy("lot", "district_code", "day_type", "hour").agg(
+        F.count("*").alias("days"), F.sum(actual).alias("cars"), F.sum(F.abs(estimate - actual)).alias("error"))
+    return hours.groupBy("lot", "district_code", "day_type").agg(
+        F.max("days").alias("days"), F.sum("cars").alias("cars"), (F.sum("error") / F.sum("days")).alias("mae"),
+        (F.sum("error") / F.sum("cars")).alias("wape"), F.max_by("hour", F.struct("error", -F.col("hour"))).alias("worst_hour"),
+    )
+
+
 def hourly_weights_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly demand weights per district, day type and hour, checked to be complete, with a JSON document per district."""
     folder = folder or run_dir(spark, "hourly-weights")

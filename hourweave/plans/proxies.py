@@ -7,6 +7,9 @@ ranked, lagged and finally carried over to districts without hourly truth.
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,59 +148,73 @@ def proxy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- transfer
 
-# Modes of proxy choice: (mode, target series, preferred sign of the correlation, candidate lag, day group).
+
+class TransferMode(NamedTuple):
+    """Which days and hours count, what the truth is, and which curves may stand in for it."""
+
+    name: str
+    day_types: list[str]
+    hours: tuple[int, int]
+    truth: str
+    highest: bool  # whether the best curve correlates most or least
+    lag: int  # hours by which the curves run ahead of the truth
+    candidates: list[str]
+    matches: list[str]  # curves of other districts that are ranked
+
+
+_STAYS, _PEAKS = (["subway_" + kind, "traffic_" + kind, kind + "_mix"] for kind in ("stay", "peak"))
+_SCALED = [*_STAYS, *_PEAKS, "parking_peak"]
 TRANSFER_MODES = [
-    ("all_days", "parking_stay", -1, 0, "work"),
-    ("all_days", "parking_stay", -1, 0, "rest"),
-    ("rest_days", "parking_stay", -1, 0, "rest"),
-    ("weekdays", "parking_peak", 1, 1, "work"),
+    TransferMode("all", ["work", "rest"], (6, 23), "parking_stay", False, 0, [*_SCALED, "subway_stay_raw", "traffic_stay_raw"], _STAYS),
+    TransferMode("rest", ["rest"], (7, 23), "parking_stay", False, 0, _SCALED, _STAYS),
+    TransferMode("work", ["work"], (8, 23), "parking_peak", True, 1, _PEAKS, _PEAKS),
 ]
-TRANSFER_CANDIDATES = ["subway_peak", "subway_stay", "traffic_peak", "traffic_stay", "blend"]
+
+
+def transfer_curves(curves: DataFrame) -> DataFrame:
+    """(district_code, day_type, series, hour, value): the scaled curves, their mixes, and the unscaled stays."""
+    scaled = curves.select(*KEYS, "series", "hour", F.col("scaled").alias("value"))
+    raw = curves.where(F.col("series").isin("subway_stay", "traffic_stay")).select(
+        *KEYS, F.concat("series", F.lit("_raw")).alias("series"), "hour", F.col("median").alias("value"))
+    kind = F.substring_index("series", "_", -1)
+    mixes = scaled.where(F.col("series").isin("subway_stay", "traffic_stay", "subway_peak", "traffic_peak")).groupBy(
+        *KEYS, F.concat(kind, F.lit("_mix")).alias("series"), "hour").agg(F.avg("value").alias("value"), F.count("*").alias("n")).where("n = 2").drop("n")
+    return scaled.unionByName(raw).unionByName(mixes)
+
+
+def _transferred(mode: TransferMode, curves: DataFrame) -> DataFrame:
+    """The best curve of one mode as rank 0, and the curves of all other districts by likeness to it."""
+    curves = curves.where(F.col("day_type").isin(mode.day_types))
+    scores = [pearson(F.col("a"), F.col("b")).alias("corr"), rmse(F.col("a"), F.col("b")).alias("rmse")]
+    best_first = [F.desc_nulls_last("corr") if mode.highest else F.asc_nulls_last("corr"), "rmse", "district_code", "series"]
+    truth = curves.where((F.col("series") == mode.truth) & F.col("hour").between(*mode.hours)).select(*KEYS, "hour", F.col("value").alias("a"))
+    ahead = curves.where(F.col("series").isin(mode.candidates)).select(*KEYS, "series", (F.col("hour") + mode.lag).alias("hour"), F.col("value").alias("b"))
+    scored = truth.join(ahead, [*KEYS, "hour"]).groupBy("district_code", "series").agg(*scores)
+    best = scored.orderBy(*best_first).limit(1).select(F.col("district_code").alias("source_district"), F.col("series").alias("source_series"), "corr", "rmse")
+
+    first, last = (hour - mode.lag for hour in mode.hours)
+    within = curves.where(F.col("hour").between(first, last))
+    named = F.broadcast(best.select("source_district", "source_series", F.regexp_replace("source_series", "_raw$", "").alias("curve")))
+    picked = within.join(named, (F.col("district_code") == F.col("source_district")) & (F.col("series") == F.col("curve"))).select(
+        "source_district", "source_series", "day_type", "hour", F.col("value").alias("a"))
+    others = within.where(F.col("series").isin(mode.matches)).join(F.broadcast(picked), ["day_type", "hour"]).where("district_code <> source_district")
+    likeness = others.withColumnRenamed("value", "b").groupBy("source_district", "source_series", "district_code", "series").agg(*scores)
+    place = F.row_number().over(Window.partitionBy("source_district").orderBy(F.desc_nulls_last("corr"), "rmse", "district_code", "series"))
+    ranked = likeness.withColumn("rank", place.cast("int")).withColumnRenamed("district_code", "target_district")
+    own = best.select("*", F.col("source_district").alias("target_district"), F.col("source_series").alias("series"), F.lit(0).alias("rank"))
+    return own.unionByName(ranked).withColumn("mode", F.lit(mode.name))
 
 
 def proxy_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the best proxy curve where hourly car-park truth exists, then the nearest candidate curve
-    (most positive correlation) in every other district, in three modes.
-
-    Per mode the proxy is the (source district, series) whose curve correlates
-    best with the car-park target in the mode's preferred direction over hours
-    7-23 (all days and rest days: most negative against stay; weekdays: most
-    positive against peak, candidates lagged one hour).  Every other
-    district's candidates are then correlated with that single chosen curve,
-    so the transfer is linear in the number of districts.  All modes run in
-    one plan: the mode table is a literal of four rows joined on series and
-    day type.
+    """The curve that best stands in for hourly car-park truth, and the nearest curves of all other districts, in three modes.
+
+    'all' and 'rest' look for the curve that runs most against the car parks'
+    stay curve, 'work' for the one that leads their peak curve by an hour.  The
+    pick has rank 0; curves of other districts, with or without hourly car
+    parks, are ranked by their correlation with it.
     """
-    sig = with_day_groups(district_signals(spark, data_dir, include=(
-        "parking_stay", "parking_peak", "subway_peak", "subway_stay", "traffic_peak", "traffic_stay"
-    )), spark, data_dir)
-    curves = materialize(_with_blend(scaled_curves(sig.withColumnRenamed("group", "day_type"), KEYS)))
-    modes = F.broadcast(spark.createDataFrame(
-        TRANSFER_MODES, "mode string, target_series string, sign int, lag int, day_type string"))
-    truth = C.registry_lots(spark, data_dir, "parking_hourly").select("district_code").distinct()
-    hours = F.col("hour").between(7, 23)
-    cand = curves.where(F.col("series").isin(TRANSFER_CANDIDATES))
-    cands = lagged(cand, KEYS, 0).withColumn("lag", F.lit(0)).unionByName(lagged(cand, KEYS, 1).withColumn("lag", F.lit(1)))
-    cands = cands.where(hours).select(*KEYS, "series", "hour", "lag", F.col("scaled").alias("c"))
-    target = curves.join(modes.withColumnRenamed("target_series", "series"), ["series", "day_type"]).select(
-        "mode", "sign", "lag", "district_code", "day_type", "hour", F.col("scaled").alias("t"))
-    target = target.join(truth, "district_code", "left_semi").where(hours)
-    pooled = target.join(cands, [*KEYS, "hour", "lag"]).groupBy("mode", "sign", "lag", "district_code", "series").agg(
-        pearson(F.col("t"), F.col("c")).alias("proxy_corr"), rmse(F.col("t"), F.col("c")).alias("proxy_rmse")
-    ).where(F.col("proxy_corr").isNotNull())
-    w = Window.partitionBy("mode").orderBy(F.desc(F.col("sign") * F.col("proxy_corr")), F.asc_nulls_last("proxy_rmse"), "district_code", "series")
-    best = pooled.withColumn("r", F.row_number().over(w)).where("r = 1").select(
-        "mode", "lag", F.col("district_code").alias("source_district"), F.col("series").alias("proxy_series"), "proxy_corr")
-    mode_days = modes.select("mode", "day_type").distinct()
-    proxy_curves = cands.select(
-        F.col("district_code").alias("source_district"), F.col("series").alias("proxy_series"),
-        "day_type", "hour", "lag", F.col("c").alias("proxy"))
-    chosen = best.join(mode_days, "mode").join(proxy_curves, ["source_district", "proxy_series", "day_type", "lag"])
-    match = chosen.join(cands, ["day_type", "hour", "lag"]).where(F.col("district_code") != F.col("source_district"))
-    scored = match.groupBy("mode", "source_district", "proxy_series", "proxy_corr", "district_code", "series").agg(
-        pearson(F.col("proxy"), F.col("c")).alias("match_corr"))
-    wr = Window.partitionBy("mode", "district_code").orderBy(F.desc_nulls_last("match_corr"), "series")
-    ranked = scored.withColumn("match_rank", F.row_number().over(wr).cast("int"))
-    return ranked.select("mode", "source_district", "proxy_series", "proxy_corr",
-                         F.col("district_code").alias("target_district"), F.col("series").alias("match_series"),
-                         "match_corr", "match_rank")
+    series = ("parking_stay", "parking_peak", "subway_peak", "subway_stay", "traffic_peak", "traffic_stay")
+    signals = with_day_groups(district_signals(spark, data_dir, include=series), spark, data_dir)
+    curves = materialize(transfer_curves(scaled_curves(signals.withColumnRenamed("group", "day_type"), KEYS)))
+    out = reduce(DataFrame.unionByName, (_transferred(mode, curves) for mode in TRANSFER_MODES))
+    return out.select("mode", "source_district", "source_series", "target_district", "series", "rank", "corr", "rmse")
