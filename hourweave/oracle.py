@@ -14,6 +14,7 @@ import pandas as pd
 RAW_TABLES = [
     "districts", "site_registry", "subway_counts", "road_traffic", "bus_monthly", "parking_hourly",
     "parking_daily", "weather_responses", "bike_docks", "bike_trips", "festivals", "calendar_days",
+    "traffic_workbooks",
 ]
 
 

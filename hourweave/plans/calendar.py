@@ -103,8 +103,7 @@ def district_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect).
-_PIECES_SQL = """
-p AS (
+FESTIVAL_DAYS_CTE = """p AS (
   SELECT festival_id, district_name, year,
          unnest(regexp_split_to_array(regexp_replace(regexp_replace(period_text, '\\([^)]*\\)', '', 'g'),
                                                      '[\\s\\p{Z}]+', '', 'g'), '[/,]')) AS piece
@@ -123,10 +122,10 @@ p AS (
   FROM d WHERE s <= e
 )"""
 
-FESTIVAL_DATES_SQL = f"WITH {_PIECES_SQL.strip()} SELECT * FROM fd"
+FESTIVAL_DATES_SQL = f"WITH {FESTIVAL_DAYS_CTE} SELECT * FROM fd"
 
 DISTRICT_CALENDAR_SQL = f"""
-WITH {_PIECES_SQL.strip()},
+WITH {FESTIVAL_DAYS_CTE},
 span AS (SELECT district_code, CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS date
          FROM districts),
 k AS (SELECT day, bool_or(kind = 'holiday') AS h, bool_or(kind = 'rally') AS r, bool_or(kind = 'outlier') AS o

@@ -19,7 +19,7 @@ from hourweave.functions.weather import WET_CODES_WIDE, class_3, regroup
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson, pearson_over
 from hourweave.plans import common as C
-from hourweave.plans.reference_sql import LOOSE_DATE, PACKED_DATE, PARKING_DAILY_ROWS, SLOT_TS, TRIM
+from hourweave.plans.reference_sql import LOOSE_DATE, PACKED_DATE, PARKING_CELLS, PARKING_DAILY_ROWS, SLOT_TS, TRIM
 from hourweave.plans.subway import STATION_KEY_SQL
 from hourweave.sources.scratch import run_dir
 from hourweave.sources.sinks import save
@@ -72,7 +72,8 @@ def traffic_vs_parking_by_weekday(spark: SparkSession, data_dir: str, folder: st
     traffic = save(district_daily_traffic(spark, data_dir), f"{folder}/traffic")
     overlap = save(daily_overlap(traffic, "traffic", spark, data_dir), f"{folder}/overlap")
     parking = C.district_daily_parking(spark, data_dir)
-    save(missing_span_dates({"traffic": traffic, "parking": parking}), f"{folder}/missing")
+    districts = read_table(spark, data_dir, "site_registry", ["district_code"]).distinct()
+    save(missing_span_dates(districts, {"traffic": traffic, "parking": parking}), f"{folder}/missing")
     out = _weekday_compare(overlap, "traffic")
     return out.select(
         "district_code", F.col("weekday_num").cast("int"), F.col("traffic_sum").cast("double"),
@@ -96,11 +97,12 @@ def subway_vs_parking_by_weekday(spark: SparkSession, data_dir: str, folder: str
     )
 
 
-def missing_span_dates(overlap_sources: dict[str, DataFrame], start: str = C.SPAN_START, end: str = C.SPAN_END) -> DataFrame:
-    """(district_code, source, missing_date): span dates a district's source has no row for."""
+def missing_span_dates(
+    districts: DataFrame, sources: dict[str, DataFrame], start: str = C.SPAN_START, end: str = C.SPAN_END
+) -> DataFrame:
+    """(district_code, source, missing_date): span dates for which a source has no row of a district."""
     out = None
-    for name, df in overlap_sources.items():
-        districts = df.select("district_code").distinct()
+    for name, df in sources.items():
         spine = districts.select("district_code", F.explode(C.span_dates(start, end)).alias("date"))
         miss = spine.join(df.select("district_code", "date"), ["district_code", "date"], "left_anti").select(
             "district_code", F.lit(name).alias("source"), F.col("date").alias("missing_date")
@@ -230,6 +232,10 @@ def site_monthly_extract(spark: SparkSession, data_dir: str, folder: str | None
     return save(wide.select("site", "year", "month", F.inline(F.array(*pairs))), f"{folder}/table", site=F.col("site"))
 
 
+#: Columns of the daily mobility table.
+MEASURES = ["subway", "traffic", "parking_daily_cars", "parking_hourly_in"]
+
+
 def district_daily_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per district and date of the span with subway, traffic, daily and hourly car-park measures.
 
@@ -246,17 +252,16 @@ def district_daily_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     ph = C.district_parking_hourly(spark, data_dir).groupBy("district_code", "date").agg(
         F.sum("cars_in").alias("parking_hourly_in")
     )
-    cols = ["subway", "traffic", "parking_daily_cars", "parking_hourly_in"]
 
     def widen(df: DataFrame, name: str) -> DataFrame:
         return df.select("district_code", "date", *[
             (F.col(name) if c == name else F.lit(None)).cast("double" if c == "traffic" else "bigint").alias(c)
-            for c in cols
+            for c in MEASURES
         ])
 
     stacked = widen(subway, "subway").unionByName(widen(traffic, "traffic")).unionByName(
         widen(pd, "parking_daily_cars")).unionByName(widen(ph, "parking_hourly_in"))
-    return stacked.where(span).groupBy("district_code", "date").agg(*[F.max(c).alias(c) for c in cols])
+    return stacked.where(span).groupBy("district_code", "date").agg(*[F.max(c).alias(c) for c in MEASURES])
 
 
 def missing_flow_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +339,20 @@ sw AS (
 )"""
 
 
+DAILY_MOBILITY_CTE = f"""{PARKING_DAILY_ROWS.strip()}, {PARKING_CELLS.strip()}, {_DAILY_TRAFFIC}, {_DAILY_SUBWAY},
+lots AS (SELECT DISTINCT district_code, source, site_name AS lot FROM site_registry),
+daily_cars AS (SELECT lots.district_code, date, sum(coalesce(cars, 0)) AS n FROM pd_rows JOIN lots ON lots.lot = pd_rows.lot AND source = 'parking_daily'
+               WHERE date IS NOT NULL GROUP BY ALL),
+hourly_in AS (SELECT lots.district_code, date, sum(cars_in) AS n FROM cells JOIN lots ON lots.lot = cells.lot AND source = 'parking_hourly' GROUP BY ALL),
+mobility AS (
+  SELECT * FROM (
+    SELECT district_code, date, subway, traffic, daily_cars.n AS parking_daily_cars, hourly_in.n AS parking_hourly_in
+    FROM sw FULL JOIN tr USING (district_code, date) FULL JOIN daily_cars USING (district_code, date) FULL JOIN hourly_in USING (district_code, date)
+  ) WHERE date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+)"""
+DISTRICT_DAILY_MOBILITY_SQL = f"WITH {DAILY_MOBILITY_CTE} SELECT * FROM mobility"
+
+
 def _minmax_sql(col: str) -> str:
     return (f"CASE WHEN max({col}) OVER w = min({col}) OVER w THEN 0.0 "
             f"ELSE ({col} - min({col}) OVER w) / (max({col}) OVER w - min({col}) OVER w) END")

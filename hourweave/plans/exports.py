@@ -71,8 +71,40 @@ def car_park_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traffic_workbook_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles per month and hour (06-23) of every registered road site in each folder's monthly workbooks."""
+def workbook_month_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Traffic workbooks per region, year and month, and the one that counts; only their paths are read.
+
+    A name begins with its month.  Of several for one month, those that repeat
+    the folder's year go first, since provisional files leave it out, then the
+    first by name.  In strict mode a month without a workbook is an error that
+    names region, year and months.
+    """
+    path = F.col("file_path")
+    part = [F.regexp_extract(path, r"^traffic/([^/]+)/(\d{4})/([^/]+)\.xlsx$", i) for i in (1, 2, 3)]
+    files = read_table(spark, data_dir, "traffic_workbooks", ["file_path"]).select(
+        "file_path", part[0].alias("region"), part[1].alias("folder_year"), part[2].alias("name")).where("name <> ''")
+    month = F.regexp_extract("name", r"^(0[1-9]|1[0-2])", 1)
+    dated = files.where(month != "").withColumn("month", month.cast("int"))
+    other = ~F.contains(F.substring("name", 3, 1 << 30), F.col("folder_year"))
+    chosen = dated.groupBy("region", "folder_year", "month").agg(
+        F.count("*").alias("files"), F.min(F.struct(other.alias("other"), "name", "file_path")).alias("first"))
+    months = files.select("region", "folder_year").distinct().select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    audit = months.join(chosen, ["region", "folder_year", "month"], "left").select(
+        "region", F.col("folder_year").cast("int").alias("year"), "month", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), "first.file_path")
+    if strict:
+        gaps = audit.where("files = 0").groupBy("region", "year").agg(F.array_sort(F.collect_list("month")).alias("months")).orderBy("region", "year").limit(20)
+        if missing := [f"{r.region} {r.year}: months {', '.join(map(str, r.months))}" for r in gaps.collect()]:
+            raise ValueError(f"no traffic workbook for {'; '.join(missing)}")
+    return audit
+
+
+def traffic_workbook_totals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Vehicles per month and hour (06-23) of every registered road site in each folder's monthly workbooks.
+
+    In strict mode a year with a month that has no workbook is an error.
+    """
+    if strict:
+        workbook_month_audit(spark, data_dir, strict=True)
     files = read_table(spark, data_dir, "traffic_workbooks").select(F.col("file_path").alias("path"), "content")
     sites = registry_traffic_sites(spark, data_dir).select("site").distinct()
     return workbook_site_totals(decoded_cells(files), sites)
@@ -101,3 +133,17 @@ def ledger_dates_restored(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where("position is not null").select(
         *group, "position", "lot", "cars", F.when(F.col("aligned"), F.col("usage_date")).alias("date"), "aligned"
     )
+
+
+# Reference SQL (DuckDB dialect).
+WORKBOOK_MONTH_AUDIT_SQL = """
+WITH f AS (
+  SELECT file_path, x.region AS region, x.year AS folder_year, x.name AS name
+  FROM (SELECT file_path, regexp_extract(file_path, '^traffic/([^/]+)/(\\d{4})/([^/]+)\\.xlsx$', ['region', 'year', 'name']) AS x FROM traffic_workbooks)
+  WHERE x.name <> ''
+), months AS (SELECT region, folder_year, unnest(range(1, 13)) AS month FROM (SELECT DISTINCT region, folder_year FROM f))
+SELECT months.region, CAST(months.folder_year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(file_path) AS files,
+       first(file_path ORDER BY NOT contains(substr(name, 3), f.folder_year), name) AS file_path
+FROM months LEFT JOIN f ON f.region = months.region AND f.folder_year = months.folder_year AND left(name, 2) = printf('%02d', month)
+GROUP BY ALL
+"""

@@ -92,11 +92,14 @@ def event_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("day").alias("event_date")).distinct()
     cohort = daily.withColumn("k", _cohort_key(F.col("date"))).join(
         F.broadcast(rallies.withColumn("k", _cohort_key(F.col("event_date")))), "k").drop("k")
-    stats = cohort.groupBy("district_code", "event_date", "hour").agg(
+    found = cohort.groupBy("district_code", "event_date", "hour").agg(
         F.max(F.when(F.col("date") == F.col("event_date"), F.col("v"))).alias("event"),
-        F.coalesce(F.avg("v"), F.lit(0.0)).alias("mean"), F.coalesce(F.max("v"), F.lit(0.0)).alias("max"),
-        F.coalesce(F.median("v"), F.lit(0.0)).alias("median"), F.coalesce(F.min("v"), F.lit(0.0)).alias("min"),
+        F.avg("v").alias("mean"), F.max("v").alias("max"), F.median("v").alias("median"), F.min("v").alias("min"),
     )
+    events = F.lit([r.event_date for r in rallies.collect()]).cast("array<date>")  # the calendar's few rally days
+    panels = C.registry_traffic_sites(spark, data_dir).select("district_code").distinct().select(
+        "district_code", F.explode(events).alias("event_date")).select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    stats = panels.join(found, ["district_code", "event_date", "hour"], "left").fillna(0.0, ["mean", "max", "median", "min"])
     long = stats.select("district_code", "event_date", "hour", F.inline(F.array(*[
         F.struct(F.lit(n).alias("series"), F.col(n).alias("value")) for n in EVENT_SERIES
     ])))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourweave.operators.scaling import minmax_over
@@ -91,6 +91,44 @@ def weekend_stay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select("district_code", "day", "series", "hour", F.col("scaled").alias("value"))
 
 
+# ---------------------------------------------------------------- best blend
+
+
+def proxy_blend_fit(spark: SparkSession, data_dir: str, learned: int = 2023, tested: int = 2024) -> DataFrame:
+    """The mix of subway and traffic curves nearest to each district's car-park curve in one year, tested on the next.
+
+    With a share w of subway, the squared error over a curve's hours is
+    a*w*w - 2*b*w + c for three sums over those hours; so one aggregation gives
+    the best share, held within 0 and 1, and the error of any share.  Lag 1
+    takes both proxies from one hour earlier.
+    """
+    years = [learned, tested]
+    signals = with_day_groups(district_signals(spark, data_dir), spark, data_dir).withColumn("year", F.year("date")).where(F.col("year").isin(years))
+    keys = [*KEYS, "year"]
+    curves = materialize(scaled_curves(signals.withColumnRenamed("group", "day_type"), keys))
+
+    def curve(series: str, name: str) -> DataFrame:
+        return curves.where(F.col("series") == series).select(*keys, "hour", F.col("scaled").alias(name))
+
+    proxies = curve("subway_peak", "s").join(curve("traffic_peak", "t"), [*keys, "hour"])
+    shifted = proxies.withColumn("lag", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("hour", F.col("hour") + F.col("lag"))
+    hours = shifted.join(curve("parking_peak", "p"), [*keys, "hour"]).where(F.col("hour").between(7, 23))
+    apart, off = F.col("s") - F.col("t"), F.col("p") - F.col("t")
+    sums = hours.groupBy(*KEYS, "lag").pivot("year", years).agg(
+        F.sum(apart * apart).alias("a"), F.sum(apart * off).alias("b"), F.sum(off * off).alias("c"), F.count("s").alias("n"))
+
+    def error(share: Column, year: int) -> Column:
+        a, b, c, n = (F.col(f"{year}_{name}") for name in "abcn")
+        return F.sqrt(F.greatest(F.lit(0.0), a * share * share - 2 * b * share + c) / n)
+
+    a, b = F.col(f"{learned}_a"), F.col(f"{learned}_b")
+    best = F.when(a == 0, F.lit(0.5)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(b, a))))
+    fitted = sums.where(F.col(f"{learned}_n") > 0).withColumn("subway_share", best)
+    return fitted.select(
+        *KEYS, "lag", "subway_share", error(F.col("subway_share"), learned).alias("rmse_2023"),
+        error(F.col("subway_share"), tested).alias("rmse_2024"), error(F.lit(0.5), tested).alias("even_rmse_2024"))
+
+
 # ---------------------------------------------------------------- cross-site correlation
 
 

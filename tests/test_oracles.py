@@ -3,7 +3,7 @@
 import pytest
 
 from hourweave.oracle import compare, run_sql
-from hourweave.plans import bikes, calendar, cities, daily, ingest, parking, quality, subway
+from hourweave.plans import bikes, calendar, cities, daily, exports, ingest, parking, quality, subway, unusual
 
 JOBS = [
     (bikes.dock_hourly_flows, bikes.DOCK_HOURLY_FLOWS_SQL),
@@ -38,6 +38,10 @@ JOBS = [
     (cities.city_hourly_flows, cities.CITY_HOURLY_FLOWS_SQL),
     (parking.full_car_park_periods, parking.FULL_CAR_PARK_PERIODS_SQL),
     (parking.district_daily_usage, parking.DISTRICT_DAILY_USAGE_SQL),
+    (daily.district_daily_mobility, daily.DISTRICT_DAILY_MOBILITY_SQL),
+    (unusual.festival_impact, unusual.FESTIVAL_IMPACT_SQL),
+    (unusual.unusual_days, unusual.UNUSUAL_DAYS_SQL),
+    (exports.workbook_month_audit, exports.WORKBOOK_MONTH_AUDIT_SQL),
 ]
 
 
