@@ -67,8 +67,3 @@ def slot_timestamp(c: Column) -> Column:
 def hour_of_slot(hhmm: Column) -> Column:
     """Hour of a packed ``HHMM`` slot, a NULL slot counted as hour 0."""
     return (F.coalesce(hhmm, F.lit(0)) / 100).cast("int")
-
-
-def month_start(d: Column) -> Column:
-    """First day of the month of a date, as a date."""
-    return F.trunc(d, "month")

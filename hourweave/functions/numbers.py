@@ -16,5 +16,5 @@ def loose_number(c: Column) -> Column:
 
 
 def number_or_zero(c: Column) -> Column:
-    """A missing or unreadable number counts as 0."""
-    return F.coalesce(c.try_cast("double"), F.lit(0.0))
+    """A missing or unreadable number counts as 0; so does one with separators, such as '1,234'."""
+    return F.coalesce(F.nanvl(c.try_cast("double"), F.lit(0.0)), F.lit(0.0))

@@ -39,26 +39,27 @@ aggregate(
   rows,
   CAST(array() AS ARRAY<BIGINT>),
   (free, r) -> array_append(free,
-    CASE WHEN cap IS NULL THEN NULL
-         WHEN size(free) = 0 AND r.hour = {reset} THEN cap
-         ELSE least(cap, greatest(0, coalesce(try_element_at(free, -1), cap) + r.cars_out - r.cars_in)) END)
+    CASE WHEN capacity IS NULL THEN NULL
+         WHEN size(free) = 0 AND r.hour = {reset} THEN capacity
+         ELSE least(capacity, greatest(0, coalesce(try_element_at(free, -1), capacity) + r.cars_out - r.cars_in)) END)
 )
 """
 
 
-def bounded_days(cells: DataFrame, reset_hour: int = 7, last_hour: int = 23) -> DataFrame:
-    """(lot, date, hour, cars_in, capacity, free), full at ``reset_hour`` and clipped at every step.
+def bounded_days(cells: DataFrame, reset_hour: int = 7, last_hour: int = 23, beside: tuple[str, ...] = ()) -> DataFrame:
+    """(lot, date, capacity, hour, free), full at ``reset_hour`` and clipped at every step.
 
     The capacity is that of the day's earliest row from ``reset_hour`` on; where
-    it is NULL, so are the free spaces of that day.
+    it is NULL, so are the free spaces of that day.  ``beside`` names hourly
+    columns (cars_in, cars_out) to keep.
     """
     day = cells.where(F.col("hour").between(reset_hour, last_hour)).groupBy("lot", "date").agg(
         F.array_sort(F.collect_list(F.struct("hour", "capacity", "cars_in", "cars_out"))).alias("rows")
     )
-    day = day.withColumn("cap", F.element_at("rows", 1).capacity)
-    day = day.withColumn("frees", F.expr(_FOLD.format(reset=reset_hour)))
-    hours = F.arrays_zip(F.col("rows.hour").alias("hour"), F.col("rows.cars_in").alias("cars_in"), F.col("frees").alias("free"))
-    return day.select("lot", "date", F.col("cap").alias("capacity"), F.inline(hours)).withColumn("free", F.col("free").cast("bigint"))
+    day = day.withColumn("capacity", F.element_at("rows", 1).capacity)
+    day = day.withColumn("free", F.expr(_FOLD.format(reset=reset_hour)))
+    hours = F.arrays_zip(*(F.col(f"rows.{name}").alias(name) for name in ("hour", *beside)), F.col("free"))
+    return day.select("lot", "date", "capacity", F.inline(hours)).withColumn("free", F.col("free").cast("bigint"))
 
 
 def free_bounded(cells: DataFrame, reset_hour: int = 7, last_hour: int = 23) -> DataFrame:

@@ -48,9 +48,8 @@ def district_daily_subway(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("district_code", "date").agg(F.sum("subway").alias("subway"))
 
 
-def daily_overlap(signal: DataFrame, name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_overlap(signal: DataFrame, name: str, parking: DataFrame) -> DataFrame:
     """Shared dates of a district signal and daily car-park usage, with the weekday."""
-    parking = C.district_daily_parking(spark, data_dir)
     j = signal.join(parking, ["district_code", "date"])
     return j.select("district_code", "date", name, "parking", F.weekday("date").alias("weekday_num"))
 
@@ -70,8 +69,8 @@ def traffic_vs_parking_by_weekday(spark: SparkSession, data_dir: str, folder: st
     """
     folder = folder or run_dir(spark, "traffic-vs-parking")
     traffic = save(district_daily_traffic(spark, data_dir), f"{folder}/traffic")
-    overlap = save(daily_overlap(traffic, "traffic", spark, data_dir), f"{folder}/overlap")
-    parking = C.district_daily_parking(spark, data_dir)
+    parking = save(C.district_daily_parking(spark, data_dir), f"{folder}/parking")
+    overlap = save(daily_overlap(traffic, "traffic", parking), f"{folder}/overlap")
     districts = read_table(spark, data_dir, "site_registry", ["district_code"]).distinct()
     save(missing_span_dates(districts, {"traffic": traffic, "parking": parking}), f"{folder}/missing")
     out = _weekday_compare(overlap, "traffic")
@@ -87,7 +86,7 @@ def subway_vs_parking_by_weekday(spark: SparkSession, data_dir: str, folder: str
     The shared dates go to ``overlap``.
     """
     folder = folder or run_dir(spark, "subway-vs-parking")
-    overlap = save(daily_overlap(district_daily_subway(spark, data_dir), "subway", spark, data_dir), f"{folder}/overlap")
+    overlap = save(daily_overlap(district_daily_subway(spark, data_dir), "subway", C.district_daily_parking(spark, data_dir)), f"{folder}/overlap")
     out = _weekday_compare(overlap, "subway")
     # A window over each district's seven weekday rows, so the sums are computed once.
     corr = pearson_over(F.col("parking_sum"), F.col("subway_sum"), Window.partitionBy("district_code"))
@@ -113,7 +112,7 @@ def missing_span_dates(
 
 def weekday_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and weekday: days and the correlation of daily traffic with daily car-park usage."""
-    overlap = daily_overlap(district_daily_traffic(spark, data_dir), "traffic", spark, data_dir)
+    overlap = daily_overlap(district_daily_traffic(spark, data_dir), "traffic", C.district_daily_parking(spark, data_dir))
     return overlap.groupBy("district_code", F.col("weekday_num").cast("int").alias("weekday_num")).agg(
         F.count(F.lit(1)).alias("days"), pearson(F.col("parking"), F.col("traffic")).alias("corr")
     )

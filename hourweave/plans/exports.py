@@ -29,7 +29,10 @@ TOTAL_LINE = "합계"
 
 
 def _export_rows(path: str, content: bytes) -> list[tuple]:
-    """(file_path, charset, date, lot, cars, usage_time) texts of one file; none if it isn't a usage table."""
+    """(file_path, charset, date, lot, cars, usage_time) texts of one file; none if it isn't a usage table.
+
+    A file that no charset decodes is an error: its rows would be lost without a word.
+    """
     for charset in CHARSETS:
         try:
             text = content.decode(charset)
@@ -37,7 +40,7 @@ def _export_rows(path: str, content: bytes) -> list[tuple]:
         except UnicodeDecodeError:
             continue
     else:
-        return []
+        raise ValueError(f"none of {', '.join(CHARSETS)} decodes {path}")
     lines = csv.reader(io.StringIO(text, newline=""))
     header = ["".join(name.split()) for name in next(lines, [])]
     places = {role: [i for i, name in enumerate(header) if name in names] for role, names in EXPORT_HEADERS.items()}
@@ -60,8 +63,8 @@ def car_park_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            rows = [row for path, content in zip(batch["file_path"], batch["content"]) for row in _export_rows(path, bytes(content))]
-            yield pd.DataFrame(rows, columns=["file_path", "charset", *EXPORT_HEADERS], dtype=object)
+            for path, content in zip(batch["file_path"], batch["content"]):
+                yield pd.DataFrame(_export_rows(path, bytes(content)), columns=["file_path", "charset", *EXPORT_HEADERS], dtype=object)
 
     files = read_table(spark, data_dir, "parking_exports", ["file_path", "content"])
     rows = files.mapInPandas(decode, "file_path string, charset string, date string, lot string, cars string, usage_time string")

@@ -31,7 +31,7 @@ def free_share_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_car_park_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each car park was full: every unbroken run of hours without a free space, and the cars that still entered."""
-    return full_periods(bounded_days(C.parking_hourly_cells(spark, data_dir)))
+    return full_periods(bounded_days(C.parking_hourly_cells(spark, data_dir), beside=("cars_in",)))
 
 
 def district_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def availability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     work = F.max(F.when(F.col("group") == "work", F.col("median"))).over(Window.partitionBy("lot", "measure", "hour"))
     with_work = scaled.withColumn("_work", work)
     r = pearson_over(F.col("median"), F.col("_work"), Window.partitionBy("lot", "measure", "group"))
-    corr = F.when(F.col("lot").isNotNull() & F.col("group").isin(WEEKDAY_NAMES), r)
+    corr = F.when(F.col("group").isin(WEEKDAY_NAMES), r)
     return with_work.select("lot", "measure", "group", "hour", "median", "scaled", corr.alias("corr_to_work"))
 
 
@@ -93,7 +93,7 @@ def profile_scaled_to_prior_year(spark: SparkSession, data_dir: str, year: int =
     )
     # The prior-year range is a window over one lot's curves (two years x 24 hours).
     w = Window.partitionBy("lot", "day_type")
-    prior_median = F.when(F.col("lot").isNotNull() & (F.col("year") == prior), F.col("median"))
+    prior_median = F.when(F.col("year") == prior, F.col("median"))
     ranged = med.withColumn("lo", F.min(prior_median).over(w)).withColumn("hi", F.max(prior_median).over(w))
     cur = ranged.where(F.col("year") == year)
     value = F.when(F.col("hi") != F.col("lo"), (F.col("median") - F.col("lo")) / (F.col("hi") - F.col("lo")))

@@ -180,8 +180,9 @@ def hourly_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand weights per district for 07-22: 'weekday' is the median free share of its car parks on
     working days; 'holiday' is one minus the scaled subway peak on rest days, rescaled over 07-22."""
     cal = C.calendar_flags(spark, data_dir)
-    cells = C.parking_hourly_cells(spark, data_dir).join(C.registry_lots(spark, data_dir, "parking_hourly"), "lot")
-    free = free_bounded(cells.drop("district_code")).join(C.registry_lots(spark, data_dir, "parking_hourly"), "lot")
+    lots = C.registry_lots(spark, data_dir, "parking_hourly")
+    cells = C.parking_hourly_cells(spark, data_dir).join(lots, "lot", "left_semi")
+    free = free_bounded(cells).join(lots, "lot")
     free = C.with_rest_work(free, cal).where((F.col("day_type") == "work") & F.col("hour").between(7, 22))
     weekday = free.groupBy("district_code", "hour").agg(F.median("free_share").alias("weight")).withColumn(
         "day_type", F.lit("weekday"))

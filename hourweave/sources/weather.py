@@ -90,6 +90,7 @@ def hourly_observations(responses: DataFrame) -> DataFrame:
         at("snowfall").alias("snowfall"),
         "fetched_at",
         "response_id",
+        F.col("pos").alias("position"),
     ).where(F.col("ts").isNotNull())
 
 
@@ -113,11 +114,12 @@ def daily_observations(responses: DataFrame) -> DataFrame:
         at("snowfall_sum").alias("snowfall_sum"),
         "fetched_at",
         "response_id",
+        F.col("pos").alias("position"),
     ).where(F.col("date").isNotNull())
 
 
 def latest_per_key(obs: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Keep, per key, every measure of the observation from the latest fetch (ties: larger response id)."""
-    order = F.struct("fetched_at", "response_id")
+    """Keep, per key, every measure of the observation from the latest fetch (ties: larger response id, then the later entry)."""
+    order = F.struct("fetched_at", "response_id", "position")
     picked = F.max_by(F.struct(*measures, "response_id", "fetched_at"), order).alias("w")
     return obs.groupBy(*keys).agg(picked).select(*keys, "w.*")

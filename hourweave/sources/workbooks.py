@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourweave.functions.text import strip_whitespace
 from hourweave.sources.scratch import materialize
 
 # Hours the hourly table must carry, as written in the header row ("06시" or "6시").
@@ -97,17 +98,12 @@ def decoded_cells(files: DataFrame) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            rows = [cell for p, c in zip(batch["path"], batch["content"]) for cell in xlsx_cells(p, bytes(c))]
-            yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_name", "row_pos", "col", "text"])
+            for path, content in zip(batch["path"], batch["content"]):
+                yield pd.DataFrame(xlsx_cells(path, bytes(content)), columns=["path", "sheet", "sheet_name", "row_pos", "col", "text"])
 
     return files.mapInPandas(decode, CELL_SCHEMA)
 
 
-def squeeze(col):
-    """Cell text with all whitespace removed, the form headers and site names are compared in."""
-    return F.regexp_replace(col, r"\s+", "")
-
-
 def dated_workbooks(cells: DataFrame) -> DataFrame:
     """``(path, folder, year, month)`` of every workbook.
 
@@ -143,7 +139,7 @@ def scan_workbooks(cells: DataFrame, sites: DataFrame) -> DataFrame:
     ``(path, site, sheet, header_pos, site_col)``; pairs without a match are
     absent.
     """
-    hour = F.regexp_extract(squeeze(F.col("text")), r"^(\d{1,2})시$", 1)
+    hour = F.regexp_extract(strip_whitespace(F.col("text")), r"^(\d{1,2})시$", 1)
     header_cells = cells.select(
         "path", "sheet", F.col("row_pos").alias("header_pos"), "col",
         F.when(hour != "", hour.cast("int")).alias("hour"),
@@ -152,9 +148,9 @@ def scan_workbooks(cells: DataFrame, sites: DataFrame) -> DataFrame:
         F.count_distinct("hour").alias("hours")
     ).where(F.col("hours") == len(WORKBOOK_HOURS)).drop("hours")
 
-    wanted = sites.select(F.col("site"), squeeze(F.col("site")).alias("site_key"))
+    wanted = sites.select(F.col("site"), strip_whitespace(F.col("site")).alias("site_key"))
     # The site list grows with the registry, so adaptive execution decides whether to broadcast it.
-    site_cells = cells.select("path", "sheet", "row_pos", "col", squeeze(F.col("text")).alias("site_key")).join(
+    site_cells = cells.select("path", "sheet", "row_pos", "col", strip_whitespace(F.col("text")).alias("site_key")).join(
         wanted, "site_key"
     )
     found = site_cells.join(headers, ["path", "sheet"]).where(F.col("row_pos") > F.col("header_pos"))
@@ -176,7 +172,7 @@ def workbook_site_totals(cells: DataFrame, sites: DataFrame) -> DataFrame:
     months = workbook_months(cells)
     picks = scan_workbooks(cells.join(months.select("path"), "path"), sites)
 
-    hour = F.regexp_extract(squeeze(F.col("text")), r"^(\d{1,2})시$", 1)
+    hour = F.regexp_extract(strip_whitespace(F.col("text")), r"^(\d{1,2})시$", 1)
     hour_cols = cells.join(picks.select("path", "sheet", "header_pos").distinct(), ["path", "sheet"]).where(
         F.col("row_pos") == F.col("header_pos")
     ).select("path", "sheet", "header_pos", "col", F.when(hour != "", hour.cast("int")).alias("hour")).where(
@@ -184,8 +180,8 @@ def workbook_site_totals(cells: DataFrame, sites: DataFrame) -> DataFrame:
     ).groupBy("path", "sheet", "header_pos", "hour").agg(F.min("col").alias("col"))
 
     site_rows = cells.select("path", "sheet", "row_pos", F.col("col").alias("site_col"),
-                             squeeze(F.col("text")).alias("site_key")).join(
-        picks.withColumn("site_key", squeeze(F.col("site"))), ["path", "sheet", "site_col", "site_key"]
+                             strip_whitespace(F.col("text")).alias("site_key")).join(
+        picks.withColumn("site_key", strip_whitespace(F.col("site"))), ["path", "sheet", "site_col", "site_key"]
     ).where(F.col("row_pos") > F.col("header_pos")).select("path", "sheet", "header_pos", "row_pos", "site")
 
     values = cells.select(

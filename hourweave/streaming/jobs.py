@@ -70,7 +70,7 @@ def run_upsert_stream(
         .start()
     )
     query.awaitTermination()
-    return read_result(spark, table)
+    return read_result(spark, table, compute(prepare(spark.createDataFrame([], stream.schema))))
 
 
 # ---------------------------------------------------------------- car-park gate log

@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourweave.sources.scratch import materialize
 from hourweave.sources.sinks import replace_partitions
 
 
@@ -58,7 +59,7 @@ def upsert_by_date(
 ) -> DataFrame:
     """Add ``new_rows`` (which carry a ``date`` column) to the store and rebuild the touched periods; return the whole result."""
     cols = new_rows.columns
-    new_rows = _with_part(new_rows, period)
+    new_rows = materialize(_with_part(new_rows, period))  # parsed once, read for the periods and for the rows
     touched = new_rows.select(PART).distinct()
     existing = _read_if_exists(spark, store_path)
     if existing is not None:
@@ -74,5 +75,7 @@ def upsert_by_date(
     return spark.read.schema(result.schema).parquet(table_path).drop(PART)
 
 
-def read_result(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(PART)
+def read_result(spark: SparkSession, table_path: str, empty: DataFrame) -> DataFrame:
+    """The whole result; ``empty`` has its columns and stands in for a table that no row has reached."""
+    found = _read_if_exists(spark, table_path)
+    return empty if found is None else found.drop(PART)
