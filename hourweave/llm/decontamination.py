@@ -22,10 +22,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _each_shingle(width: int, made) -> Column:
+def _each_shingle(width: int | Column, made) -> Column:
     """``made`` of the words of every shingle of the column ``words``; none if there are too few."""
+    width = F.lit(width) if isinstance(width, int) else width
     starts = F.sequence(F.lit(1), F.size("words") - (width - 1))
-    return F.when(F.size("words") >= width, F.transform(starts, lambda i: made(F.slice("words", i, F.lit(width)))))
+    return F.when(F.size("words") >= width, F.transform(starts, lambda i: made(F.slice("words", i, width))))
 
 
 def _joined(shingle: Column) -> Column:
@@ -65,26 +66,23 @@ def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, thresho
     shingles = stored(item_shingles(items, width, threshold), "items")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     split = texts.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
-    found = None
-    for row in shingles.select("width").distinct().sort("width").collect():  # one width, and any shorter ones of short items
-        size = row["width"]
-        known = shingles.where(F.col("width") == size)
-        sketches = known.where("sketched").select("hash").distinct()
-        hashes = split.select("doc_id", "text_key", F.explode(_each_shingle(size, _shingle_hash)).alias("hash"))
-        candidates = hashes.join(sketches, "hash").select(F.col("doc_id").alias("candidate"), F.col("text_key").alias("key")).distinct()
-        same = F.col("doc_id").eqNullSafe(F.col("candidate")) & (F.col("text_key") == F.col("key"))
-        held = split.join(candidates, same, "left_semi").select(
-            "doc_id", "text_key", F.explode(F.array_distinct(_each_shingle(size, _joined))).alias("shingle")
-        )
-        shares = (
-            held.join(known.select("item_id", "n", "shingle"), "shingle").groupBy("doc_id", "text_key", "item_id", "n")
-            .agg(F.count_distinct("shingle").alias("held"))
-            .select("doc_id", "text_key", "item_id", (F.col("held") / F.col("n")).alias("containment")).where(F.col("containment") >= threshold)
-        )
-        found = shares if found is None else found.union(shares)
-    if found is None:
-        return texts.limit(0).crossJoin(items.select("item_id").limit(0)).select("doc_id", F.lit(0).cast("long").alias("text_key"), "item_id", F.lit(0.0).alias("containment"))
-    return found
+    widths = [r.width for r in shingles.select("width").distinct().sort("width").collect()]  # one, and any shorter ones of short items
+    hashes = F.flatten(F.array_compact(F.array(F.array().cast("array<struct<width:int,hash:bigint>>"), *(
+        _each_shingle(size, lambda s, size=size: F.struct(F.lit(size).alias("width"), _shingle_hash(s).alias("hash"))) for size in widths))))
+    # Written first, so that their size is known: few enough are broadcast, and then no text is moved.
+    candidates = stored(
+        split.select("doc_id", "text_key", F.inline(hashes)).join(shingles.where("sketched").select("width", "hash").distinct(), ["width", "hash"])
+        .select(F.col("doc_id").alias("candidate"), F.col("text_key").alias("key"), "width").distinct(), "leak-candidates",
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("candidate")) & (F.col("text_key") == F.col("key"))
+    held = split.join(candidates, same).select(
+        "doc_id", "text_key", "width", F.explode(F.array_distinct(_each_shingle(F.col("width"), _joined))).alias("shingle")
+    )
+    return (
+        held.join(shingles.select("item_id", "width", "n", "shingle"), ["width", "shingle"]).groupBy("doc_id", "text_key", "item_id", "n")
+        .agg(F.count_distinct("shingle").alias("held"))
+        .select("doc_id", "text_key", "item_id", (F.col("held") / F.col("n")).alias("containment")).where(F.col("containment") >= threshold)
+    )
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ TEMPLATES = [
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License, CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights, CC0 1.0 Universal."),
@@ -142,8 +143,10 @@ def file_licences(
 
     declared = passages.where("kind = 2").select("path", "text_key", "kind", F.lit(1.0).alias("score"), F.col("passage").alias("license"))
     told = matched(0, table(templates or TEMPLATES), False).union(matched(1, table(texts or full_texts()), True)).union(declared)
-    best = F.max(F.struct("kind", "score", "license")).alias("own")
-    own = stored(told.groupBy("path", "text_key").agg(best).select("path", "text_key", "own.license", "own.score"), "own-licences")
+    best = told.groupBy("path", "text_key").agg(F.max(F.struct("kind", "score", "license")).alias("own"), F.collect_set("license").alias("all"))
+    # The two BSD notices begin alike: a third clause makes the difference.
+    longer = (F.col("own.license") == "BSD-2-Clause") & F.array_contains("all", "BSD-3-Clause")
+    own = stored(best.select("path", "text_key", F.when(longer, "BSD-3-Clause").otherwise(F.col("own.license")).alias("license"), "own.score"), "own-licences")
 
     holders = own.where(is_file).groupBy(_directory(F.col("path")).alias("above")).agg(
         F.min(F.struct((-F.col("score")).alias("far"), F.col("path").alias("origin"), "license")).alias("held")

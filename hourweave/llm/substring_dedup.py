@@ -10,7 +10,9 @@ find most repeats at once.  Only where different paths meet at one anchor, as
 at the ends of a shared passage, are single windows compared, from the source
 texts at the paths' coordinates.
 
-Sequences are compared by 64-bit hashes of their words' 64-bit hashes.
+Sequences are compared by a 64-bit hash of their words, and only with others of
+the same anchor, which is a 64-bit hash of some of their words.  So two different
+sequences are taken for one only if both hashes agree by chance.
 """
 
 from __future__ import annotations
@@ -98,31 +100,31 @@ def paths(texts: DataFrame, window: int, k: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """(text_key, first, sequence, open) of the single windows of ``wanted`` paths, read from their texts."""
+    """(text_key, first, anchor, sequence, open) of the single windows of ``wanted`` paths, read from their texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            done, columns = set(), ([], [], [], [])
+            done, columns = set(), ([], [], [], [], [])
             spans = part.column("spans").to_pylist()
             for key, text, some in zip(part.column("text_key").to_pylist(), utf8(part.column("text")), spans):
-                if not some or key in done:
+                if key in done:
                     continue
                 done.add(key)
                 text = Sequences(text.split())
                 starts = np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in some])
-                unsettled = np.repeat([s["open"] for s in some], [s["count"] for s in some])
-                values = (np.full(len(starts), key, np.int64), starts.astype(np.int32), text.hash(starts, starts + window).view(np.int64), unsettled)
+                anchors, unsettled = (np.repeat([s[name] for s in some], [s["count"] for s in some]) for name in ("anchor", "open"))
+                values = (np.full(len(starts), key, np.int64), starts.astype(np.int32), anchors, text.hash(starts, starts + window).view(np.int64), unsettled)
                 for column, value in zip(columns, values):
                     column.append(value)
             if done:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in columns], ["text_key", "first", "sequence", "open"]
+                    [pa.array(np.concatenate(c)) for c in columns], ["text_key", "first", "anchor", "sequence", "open"]
                 )
 
-    spans = wanted.groupBy("text_key").agg(F.collect_set(F.struct("first", "count", "open")).alias("spans"))
+    spans = wanted.groupBy("text_key").agg(F.collect_set(F.struct("first", "count", "anchor", "open")).alias("spans"))
     return (
-        texts.join(spans.hint("shuffle_hash"), "text_key", "left").select("text_key", "doc_id", "text", "spans")
-        .mapInArrow(run, "text_key long, first int, sequence long, open boolean").distinct()
+        texts.join(spans.hint("shuffle_hash"), "text_key").select("text_key", "text", "spans")
+        .mapInArrow(run, "text_key long, first int, anchor long, sequence long, open boolean").distinct()
     )
 
 
@@ -172,16 +174,16 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     shared = stored(everywhere.table.join(meeting, "anchor"), "shared-paths")
     everywhere.remove()
     compact = stored(
-        shared.groupBy("path").agg(
+        shared.groupBy("anchor", "path").agg(
             (F.count("*") > 1).alias("repeated"), F.first("branches").alias("branches"),
             F.min(F.struct("text_key", "first", "count")).alias("source"),
         ), "compact-paths",
     )
-    whole = shared.join(compact.where("repeated").select("path"), "path").select("text_key", "first", "count")
-    windows = _windows(texts, compact.where("branches").select("source.*", (~F.col("repeated")).alias("open")), window)
+    whole = shared.join(compact.where("repeated").select("anchor", "path"), ["anchor", "path"]).select("text_key", "first", "count")
+    windows = _windows(texts, compact.where("branches").select("anchor", "source.*", (~F.col("repeated")).alias("open")), window)
     windows = stored(windows, "windows")
-    again = windows.groupBy("sequence").agg(F.count("*").alias("n")).where("n > 1").select("sequence")
-    single = windows.where("open").join(again, "sequence").select("text_key", "first", F.lit(1).alias("count"))
+    again = windows.groupBy("anchor", "sequence").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "sequence")
+    single = windows.where("open").join(again, ["anchor", "sequence"]).select("text_key", "first", F.lit(1).alias("count"))
     return _without(texts, whole.union(single), window)
 
 

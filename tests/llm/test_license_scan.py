@@ -1,6 +1,11 @@
+import math
+import re
+from collections import Counter
 from pathlib import Path
 
-from hourweave.llm.license_scan import TEMPLATES, file_licences, full_texts
+import pytest
+
+from hourweave.llm.license_scan import TEMPLATES, file_licences, full_texts, likeness
 
 APACHE = "Licensed under the Apache License, Version 2.0."
 
@@ -52,5 +57,34 @@ import os"""
     assert {r.path: r.license for r in found} == {name: name for name, _ in rows}
 
 
+def test_clauses_tell_the_bsd_notices_apart(spark):
+    texts = dict(full_texts())
+    rows = [(name, "".join(f"# {line}\n" for line in texts[name].splitlines()) + "import os") for name in ("BSD-2-Clause", "BSD-3-Clause")]
+    found = file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {name: name for name, _ in rows}
+
+
+def test_likeness_equals_plain_cosines(spark):
+    def plain_terms(text):
+        return Counter(w for w in re.split(r"[^\w.]+|\.(?![0-9])", text.lower().replace("_", " ")) if w)
+
+    known = [plain_terms(text) for _, text in TEMPLATES]
+    rare = {term: math.log((len(known) + 1) / sum(term in k for k in known)) + 1 for k in known for term in k}
+    weighted = [{t: n * rare[t] for t, n in k.items()} for k in known]
+    passages = [text for _, text in TEMPLATES] + [" ".join(text.split()[::2]) + " 2024 by Someone" for _, text in TEMPLATES] + ["nothing alike"]
+    expected = {}
+    for i, text in enumerate(passages):
+        mine = {t: n * rare.get(t, 1.0) for t, n in plain_terms(text).items()}
+        scores = [
+            (-sum(w * k.get(t, 0) for t, w in mine.items()) / math.hypot(*k.values()) / math.hypot(*mine.values()), name)
+            for k, (name, _) in zip(weighted, TEMPLATES)
+        ]
+        if min(scores)[0]:
+            expected[i] = -min(scores)[0]
+    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template_id int, license string, passage string")
+    found = likeness(spark.createDataFrame(list(enumerate(passages)), "passage_id long, passage string"), templates)
+    assert {r.passage_id: r.score for r in found.collect()} == pytest.approx(expected)
+
+
 def test_empty_table(spark):
     assert file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
