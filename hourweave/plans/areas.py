@@ -73,15 +73,11 @@ def area_data_extract(spark: SparkSession, data_dir: str, folder: str | None = N
     Repeated rows all count, and a row counts once per district and rule.
     """
     folder = folder or run_dir(spark, "area-data")
-    counts = []
-    for name, rows in area_rows(spark, data_dir).items():
+    counts, tables = [], area_rows(spark, data_dir)
+    for name, rows in tables.items():
         kept = save(rows, f"{folder}/{name}", district=F.col("area"))
         counts.append(kept.groupBy(F.col("area").alias("district_code")).agg(
             F.lit(name).alias("table_name"), *(F.count_if(flag).alias(flag) for flag in RULES), F.count("*").alias("matched")))
-    names = F.array(*(F.lit(name) for name in area_tables()))
+    names = F.array(*(F.lit(name) for name in tables))
     every = read_table(spark, data_dir, "districts", ["district_code"]).select("district_code", F.explode(names).alias("table_name"))
     return every.join(reduce(DataFrame.unionByName, counts), ["district_code", "table_name"], "left").fillna(0, [*RULES, "matched"])
-
-
-def area_tables() -> list[str]:
-    return ["bike_docks", "bike_trips", "subway_counts", "road_traffic", "bus_monthly", "parking_hourly", "parking_daily"]
