@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourweave.llm.vector_search import nearest_embeddings, nearest_vectors
+from hourweave.llm.vector_search import (
+    _asking, _bucket, _on_sphere, _places, cheapest_layout, likely_buckets, nearest_embeddings, nearest_vectors,
+)
 from hourweave.sources.tables import read_table
 
 
@@ -76,3 +78,41 @@ def test_lone_queries_among_tight_groups(spark):
     known = plain(rows, 20)
     assert all(len(ids) == 20 for ids in found.values())
     assert sum(len(found[q] & {i for i, _ in known[q]}) for q in range(2000, 2060)) > 0.93 * 20 * 60
+
+
+def test_larger_tables_are_searched_more_narrowly():
+    rng = np.random.default_rng(3)
+    shares = []
+    for groups in (40, 400, 2000):
+        rows = np.repeat(rng.standard_normal((groups, 32)), 50, axis=0)
+        rows += 0.05 * rng.standard_normal(rows.shape)
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        queries = rows[rng.choice(len(rows), 50, replace=False)]
+        scores = queries @ rows.T
+        known = np.argsort(-scores, axis=1)[:, :20]
+        distances = np.sqrt(2 - 2 * np.take_along_axis(scores, known[:, -1:], 1)[:, 0])
+        layout = cheapest_layout(rows[rng.choice(len(rows), 2000, replace=False)], queries, distances, len(rows), 1 + 1e-9)
+        visited, compared = np.zeros(scores.shape, bool), 0
+        for table in range(layout.tables):
+            held = _bucket(np.floor(_places(_on_sphere(rows, 1 + 1e-9), table, layout)))
+            for at, place in enumerate(_places(_asking(queries), table, layout)):
+                inside = np.isin(held, likely_buckets(place, distances[at], layout))
+                visited[at] |= inside
+                compared += inside.sum()
+        assert np.take_along_axis(visited, known, 1).mean() > 0.93
+        shares.append(compared / scores.size)
+    assert shares[2] < shares[1] < shares[0] <= 1 and shares[2] < 0.2
+
+
+def test_one_vector_fills_a_third_of_the_table(spark):
+    rng = np.random.default_rng(4)
+    rows = [(3 * i, [0.5, 0.5, -0.0, 0.5]) for i in range(400)] + [(3 * i + 1, v) for i, v in enumerate(rng.standard_normal((800, 4)).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, table, 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    known = {q: [i for i, _ in best] for q, best in plain(rows, 5).items()}
+    assert set(found) == set(known)
+    assert sum(len(set(found[q]) & set(known[q])) for q in known) > 0.93 * 5 * len(known)
+    same = [q for q in known if q % 3 == 0]
+    assert sum(found[q] == known[q] for q in same) > 0.93 * len(same)
