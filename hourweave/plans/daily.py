@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hourweave.functions.dates import loose_date
 from hourweave.functions.text import station_key, trim_unicode
 from hourweave.functions.weather import WET_CODES_WIDE, class_3, regroup
+from hourweave.operators.checks import Checks, copies
 from hourweave.operators.scaling import minmax_over
 from hourweave.operators.stats import pearson, pearson_over
 from hourweave.plans import common as C
@@ -128,46 +129,41 @@ def district_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.join(weather, F.col("district_name") == F.col("location")).drop("location")
 
 
-def usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily car-park usage per district with the day's weather (NULL weather when the archive lacks the date)."""
-    parking = C.district_daily_parking(spark, data_dir)
-    weather = district_daily_weather(spark, data_dir).select(
+def usage_with_weather(parking: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily car-park usage per district with the day's weather (NULL weather when the archive lacks the date).
+
+    ``weather_rows`` counts the weather rows of the day; above 1, usage is repeated.
+    """
+    weather = weather.select(
         "district_code", "date", "weather_code", "precipitation_sum", "snowfall_sum", "temperature_c",
-        F.lit(True).alias("_has_weather"),
+        copies(["district_code", "date"]).alias("weather_rows"),
     )
     j = parking.join(weather, ["district_code", "date"], "left")
     cls = class_3(F.col("weather_code"), F.col("precipitation_sum"), F.col("snowfall_sum"), WET_CODES_WIDE)
-    return j.withColumn("weather_category", F.when(F.col("_has_weather"), cls)).drop("_has_weather")
+    return j.withColumn("weather_category", F.when(F.col("weather_rows") > 0, cls))
 
 
-def check_weather_coverage(usage: DataFrame, strict: bool = False) -> tuple[int, list]:
-    """Count usage dates without weather and list the first ten; raise in strict mode."""
+def days_without_weather(usage: DataFrame) -> tuple[int, list]:
+    """How many usage rows have no weather, and the first ten dates of them."""
     missing = usage.where(F.col("weather_category").isNull())
-    n = missing.count()
-    first = [r.date for r in missing.select("date").distinct().orderBy("date").limit(10).collect()]
-    if strict and n:
-        raise ValueError(f"{n} usage dates have no weather; first: {first}")
-    return n, first
-
-
-def check_unique(df: DataFrame, keys: list[str]) -> None:
-    """Fail when a key occurs twice (a many-to-one join would silently multiply rows)."""
-    dup = df.groupBy(*keys).count().where("count > 1").limit(10).collect()
-    if dup:
-        raise ValueError(f"duplicate keys {keys}: {[tuple(r)[:-1] for r in dup]}")
+    return missing.count(), [r.date for r in missing.select("date").distinct().orderBy("date").limit(10).collect()]
 
 
 def parking_by_weather(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Days, mean and peak daily car-park usage per district, year and three-way weather class.
 
-    Repeated weather for a day fails the job; usage dates without weather are
-    logged.  Daily usage with its weather goes to ``usage``, the result to ``summary``.
+    Repeated weather for a day with usage fails the job; usage dates without
+    weather are logged.  Both are noticed while daily usage with its weather is
+    written to ``usage``.  The result goes to ``summary``.
     """
     folder = folder or run_dir(spark, "parking-by-weather")
-    check_unique(district_daily_weather(spark, data_dir), ["district_code", "date"])
-    usage = save(usage_with_weather(spark, data_dir), f"{folder}/usage")
-    without, first = check_weather_coverage(usage)
-    if without:
+    repeats, gaps = Checks(), Checks()
+    usage = usage_with_weather(C.district_daily_parking(spark, data_dir), district_daily_weather(spark, data_dir))
+    usage = repeats.watch(usage, "repeated weather of a day", F.col("weather_rows") > 1, F.col("date")).drop("weather_rows")
+    usage = save(gaps.watch(usage, "no weather", F.col("weather_category").isNull(), F.col("date")), f"{folder}/usage")
+    repeats.fail_on_any()
+    if gaps.examples():
+        without, first = days_without_weather(usage)
         log.warning("%d usage dates have no weather, the first on %s", without, ", ".join(map(str, first)))
     summary = usage.where(F.col("weather_category").isNotNull()).groupBy("district_code", F.year("date").alias("year"), "weather_category").agg(
         F.count(F.lit(1)).alias("days"), F.avg("parking").alias("average_usage"), F.max("parking").alias("peak_usage")

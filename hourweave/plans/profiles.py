@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourweave.operators.checks import Checks
 from hourweave.operators.occupancy import free_bounded
 from hourweave.operators.scaling import minmax_over, shares_over
 from hourweave.plans import common as C
@@ -170,8 +171,9 @@ def hourly_estimate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_weights_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly demand weights per district, day type and hour, checked to be complete, with a JSON document per district."""
     folder = folder or run_dir(spark, "hourly-weights")
-    weights = save(hourly_weights(spark, data_dir), f"{folder}/table")
-    check_weight_grid(weights)
+    checks = Checks()
+    weights = save(whole_weight_grid(hourly_weights(spark, data_dir), checks), f"{folder}/table")
+    checks.fail_on_any()
     save_documents(weight_documents(weights, spark, data_dir), f"{folder}/documents", ["district_code"])
     return weights
 
@@ -195,18 +197,13 @@ def hourly_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("district_code", "day_type", F.format_string("%02d", "hour").alias("hour"), "weight")
 
 
-def check_weight_grid(weights: DataFrame) -> None:
-    """Require both day types, exactly hours 07-22 and no NULL weight for every district."""
-    want = [f"{h:02d}" for h in range(7, 23)]
-    bad = weights.groupBy("district_code").agg(
-        F.count_distinct("day_type").alias("types"),
-        F.array_sort(F.collect_set("hour")).alias("hours"),
-        F.count_if(F.col("weight").isNull()).alias("nulls"),
-        F.count(F.lit(1)).alias("cells"),
-    ).where((F.col("types") != 2) | (F.col("hours") != F.array(*[F.lit(h) for h in want]))
-            | (F.col("nulls") > 0) | (F.col("cells") != 2 * len(want))).limit(10).collect()
-    if bad:
-        raise ValueError(f"weight grid incomplete for districts {[r.district_code for r in bad]}")
+def whole_weight_grid(weights: DataFrame, checks: Checks) -> DataFrame:
+    """The same rows, watched for districts without one weight for each hour 07-22 of both day types."""
+    district = Window.partitionBy("district_code")
+    cell = F.when(F.col("hour").between("07", "22"), F.struct("day_type", "hour"))
+    counted = weights.withColumn("_cells", F.count("weight").over(district)).withColumn("_hours", F.size(F.collect_set(cell).over(district)))
+    bad = (F.col("_cells") != 32) | (F.col("_hours") != 32)
+    return checks.watch(counted, "incomplete weights of a district", bad, F.col("district_code")).drop("_cells", "_hours")
 
 
 def weight_documents(weights: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
