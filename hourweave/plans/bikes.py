@@ -34,28 +34,21 @@ def _dock_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def area_dock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of start and end dock that trips connect, once per district they touch, and whether by start or end."""
-    pairs = read_table(spark, data_dir, "bike_trips", ["start_dock_id", "end_dock_id"]).distinct()
-    dd = _dock_districts(spark, data_dir)
-    s = dd.select(F.col("dock_id").alias("start_dock_id"), F.col("districts").alias("s_d"))
-    e = dd.select(F.col("dock_id").alias("end_dock_id"), F.col("districts").alias("e_d"))
-    empty = F.array().cast("array<bigint>")
-    s_d, e_d = F.coalesce("s_d", empty), F.coalesce("e_d", empty)
-    touched = pairs.join(s, "start_dock_id", "left").join(e, "end_dock_id", "left").select("*", F.explode(F.array_union(s_d, e_d)).alias("district_code"))
-    return touched.select(
-        F.col("start_dock_id").alias("s"), F.col("end_dock_id").alias("e"), "district_code",
-        F.array_contains(s_d, F.col("district_code")).alias("by_start"), F.array_contains(e_d, F.col("district_code")).alias("by_end"),
-    )
-
-
 def area_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trip rows tagged with each district they touch and whether by start or end.
 
-    Trips meet their districts by pair of docks, so a busy dock's trips spread over its partners.
+    Trips are read once.  They stay where they are if the located docks are few
+    enough to be broadcast by their measured size; beyond that, adaptive
+    execution splits the trips of a busy dock.
     """
-    same = F.col("start_dock_id").eqNullSafe(F.col("s")) & F.col("end_dock_id").eqNullSafe(F.col("e"))
-    return C.bike_rows(spark, data_dir).join(area_dock_pairs(spark, data_dir), same).drop("s", "e")
+    trips, places = C.bike_rows(spark, data_dir), _dock_districts(spark, data_dir)
+    tagged = trips
+    for end in ("start", "end"):
+        tagged = tagged.join(places.select(F.col("dock_id").alias(f"{end}_dock_id"), F.col("districts").alias(f"{end}_districts")), f"{end}_dock_id", "left")
+    starts, ends = (F.coalesce(f"{end}_districts", F.array().cast("array<bigint>")) for end in ("start", "end"))
+    district = F.col("district_code")
+    return tagged.select("*", F.explode(F.array_union(starts, ends)).alias("district_code")).select(
+        *trips.columns, district, F.array_contains(starts, district).alias("by_start"), F.array_contains(ends, district).alias("by_end"))
 
 
 def area_trip_filter(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
