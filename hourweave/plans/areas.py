@@ -21,19 +21,18 @@ def rows_of_areas(rows: DataFrame, rules: list[tuple[str, str, DataFrame]]) -> D
     """``rows`` with every area that a rule finds for them: ``area`` and a flag per rule.
 
     A rule is (flag, column, lookup), the lookup having the columns value and
-    area; NULL matches nothing.  Rules are matched on the distinct values of
-    their columns, so the rows themselves are joined once, and a value that
-    many rows share is looked up once.
+    area; NULL matches nothing.  Lookups are small beside the rows: each is
+    joined with one row per value, so the rows stay where they are.
     """
-    columns = list(dict.fromkeys(column for _, column, _ in rules))
-    keys = rows.select(*(F.col(c).alias(f"key_{c}") for c in columns)).distinct()
-    found = reduce(DataFrame.unionByName, (
-        keys.join(lookup.select(F.col("value").alias(f"key_{column}"), "area").distinct(), f"key_{column}").select(*keys.columns, "area", F.lit(flag).alias("rule"))
-        for flag, column, lookup in rules
-    ))
-    flags = found.groupBy(*keys.columns, "area").agg(*(F.bool_or(F.col("rule") == flag).alias(flag) for flag in RULES))
-    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in columns))
-    return rows.join(flags, same).drop(*keys.columns)
+    tagged, found = rows, {flag: F.array().cast("array<bigint>") for flag in RULES}
+    for i, (flag, column, lookup) in enumerate(rules):
+        places = lookup.groupBy(F.col("value").alias(f"value_{i}")).agg(F.collect_set("area").alias(f"areas_{i}"))
+        tagged = tagged.join(places, F.col(column) == F.col(f"value_{i}"), "left")
+        found[flag] = F.array_union(found[flag], F.coalesce(f"areas_{i}", F.array().cast("array<bigint>")))
+    areas = tagged.select(*rows.columns, *(places.alias(f"found_{flag}") for flag, places in found.items()))
+    every = reduce(F.array_union, (F.col(f"found_{flag}") for flag in RULES))
+    return areas.select("*", F.explode(every).alias("area")).select(
+        *rows.columns, "area", *(F.array_contains(f"found_{flag}", F.col("area")).alias(flag) for flag in RULES))
 
 
 def area_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -48,9 +47,9 @@ def area_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     def table(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
-    docks = docks_in_district(spark, data_dir)
-    inside = lookup(docks, "dock_id")
-    dock_names = lookup(table("bike_docks").select("dock_id", "dock_name").join(docks, "dock_id"), "dock_name")
+    # Written first: the size of a stored table is known when the joins with the trips are planned.
+    docks = save(table("bike_docks").select("dock_id", "dock_name").join(docks_in_district(spark, data_dir), "dock_id"), run_dir(spark, "dock-districts"))
+    inside, dock_names = lookup(docks, "dock_id"), lookup(docks, "dock_name")
     codes = lookup(table("districts").select("district_code", F.col("district_code").alias("code")), "code")
     stations = lookup(C.registry_stations(spark, data_dir), "station_key")
     sites = lookup(C.registry_traffic_sites(spark, data_dir), "site")

@@ -72,6 +72,12 @@ def test_area_rows_by_rule(spark, request, tmp_path, folder):
         assert kept.where(kept.area == district).count() == matched
 
 
+def test_trips_are_read_once_to_find_their_areas(spark, sf001):
+    plan = areas.area_rows(spark, sf001)["bike_trips"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("bike_trips.parquet") == 1
+    assert "Exchange hashpartitioning(start_dock" not in plan
+
+
 def test_missing_months_are_named(spark, tmp_path):
     paths = [f"traffic/강남/2023/{m:02d}월.xlsx" for m in range(1, 13) if m not in (4, 11)] + ["traffic/강남/2023/notes.xlsx", "traffic/강남/03월.xlsx"]
     spark.createDataFrame([(p, b"") for p in paths], "file_path string, content binary").write.parquet(f"{tmp_path}/traffic_workbooks.parquet")
