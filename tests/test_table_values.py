@@ -111,3 +111,9 @@ def test_union_holds_all_flows(spark, data_dir):
     parts["bus"] = pd.concat([bus.board, bus.alight])
     found = {r.source: (r.n, r.total) for r in ingest.flows_union(spark, data_dir).groupBy("source").agg({"*": "count", "value": "sum"}).toDF("source", "n", "total").collect()}
     assert found == {name: (len(values), pytest.approx(values.sum())) for name, values in parts.items()}
+
+
+def test_hours_of_the_span_are_not_broadcast(spark, sf001):
+    measured = weather.hourly_weather(spark, sf001).where("temperature_c is not null")
+    assert measured.count() and measured.collect()
+    assert "BroadcastHashJoin" not in measured._jdf.queryExecution().executedPlan().toString()
