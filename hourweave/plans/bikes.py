@@ -20,6 +20,10 @@ from hourweave.sources.sinks import save
 from hourweave.sources.tables import read_table
 
 
+# Trip rows that one task should hold at a time, on average.
+TASK_ROWS = 200_000
+
+
 def docks_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """(dock_id, district_code) for every dock strictly inside a district ring."""
     docks = read_table(spark, data_dir, "bike_docks", ["dock_id", "lon", "lat"])
@@ -37,24 +41,31 @@ def _dock_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trip rows tagged with each district they touch and whether by start or end.
 
-    Trips are read once.  They stay where they are if the located docks are few
-    enough to be broadcast by their measured size; beyond that, adaptive
-    execution splits the trips of a busy dock.
+    Districts are attached where the trips are read.  The rows then move once,
+    to the tasks of their district, where copies meet and from where they can be
+    written by district; a district with many trips is dealt over several tasks.
     """
-    trips, places = C.bike_rows(spark, data_dir), _dock_districts(spark, data_dir)
+    trips = read_table(spark, data_dir, "bike_trips")
+    # Written first: the size of a stored table is known when the joins with the trips are planned.
+    places = save(_dock_districts(spark, data_dir), run_dir(spark, "dock-districts"))
     tagged = trips
     for end in ("start", "end"):
         tagged = tagged.join(places.select(F.col("dock_id").alias(f"{end}_dock_id"), F.col("districts").alias(f"{end}_districts")), f"{end}_dock_id", "left")
     starts, ends = (F.coalesce(f"{end}_districts", F.array().cast("array<bigint>")) for end in ("start", "end"))
     district = F.col("district_code")
-    return tagged.select("*", F.explode(F.array_union(starts, ends)).alias("district_code")).select(
+    touching = tagged.select("*", F.explode(F.array_union(starts, ends)).alias("district_code")).select(
         *trips.columns, district, F.array_contains(starts, district).alias("by_start"), F.array_contains(ends, district).alias("by_end"))
+    total, districts = trips.count(), max(1, read_table(spark, data_dir, "districts").count())
+    # Parts of a quarter task even out how many rows the tasks get.
+    deal = F.pmod(F.xxhash64("trip_date", "start_dock_id", "end_dock_id"), F.lit(1 + 4 * total // (districts * TASK_ROWS)))
+    rows = touching.withColumn("deal", deal).repartition(1 + total // TASK_ROWS, "district_code", "deal").dropDuplicates().drop("deal")
+    return C.with_trip_times(rows).select(*trips.columns, "date", "hour", "district_code", "by_start", "by_end")
 
 
 def area_trip_filter(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per district: rows touching it by start, by end, by either, and the trips of those rows; the rows go to ``trips``."""
     folder = folder or run_dir(spark, "area-trips")
-    rows = save(area_trip_rows(spark, data_dir), f"{folder}/trips", district=F.col("district_code"))
+    rows = save(area_trip_rows(spark, data_dir), f"{folder}/trips", gathered=True, district=F.col("district_code"))
     counts = rows.groupBy("district_code").agg(
         F.count_if("by_start").alias("start_rows"),
         F.count_if("by_end").alias("end_rows"),

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 
-def save(df: DataFrame, path: str, **parts: Column) -> DataFrame:
+def save(df: DataFrame, path: str, gathered: bool = False, **parts: Column) -> DataFrame:
     """Replace the table at ``path`` by ``df``, laid out in a folder per value of ``parts``, and read it back.
 
     The layout columns are named ``part_...`` and stand beside the table's own:
     a folder's name cannot tell an empty text from NULL, nor a code from a number.
+    Rows are brought together by folder first, unless they are ``gathered`` already.
     """
     names = [f"part_{name}" for name in parts]
     rows = df.select("*", *(value.alias(name) for name, value in zip(names, parts.values())))
-    if names:
+    if names and not gathered:
         rows = rows.hint("rebalance", *names)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*names).parquet(path)
     return df.sparkSession.read.schema(rows.schema).parquet(path).select(*df.columns)

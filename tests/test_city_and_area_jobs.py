@@ -64,6 +64,27 @@ def test_bike_matrix(spark, request, folder):
     same_rows(bikes.district_bike_od_matrix(spark, data_dir), rows, columns, columns[:3])
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_trips_touching_districts(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    inside = defaultdict(set)
+    for r in bikes.docks_in_district(spark, data_dir).collect():
+        inside[r.district_code].add(r.dock_id)
+    rows, trips = [], table(data_dir, "bike_trips").drop_duplicates()
+    for district in map(int, table(data_dir, "districts").district_code):
+        starts, ends = trips.start_dock_id.isin(inside[district]), trips.end_dock_id.isin(inside[district])
+        rows.append((district, starts.sum(), ends.sum(), (starts | ends).sum(), trips.trip_count[starts | ends].sum()))
+    columns = ["district_code", "start_rows", "end_rows", "either_rows", "either_trips"]
+    same_rows(bikes.area_trip_filter(spark, data_dir, str(tmp_path)), rows, columns, columns[:1])
+
+
+def test_trips_move_once_to_their_district(spark, sf001, monkeypatch):
+    monkeypatch.setattr(bikes, "TASK_ROWS", 10_000)
+    plan = bikes.area_trip_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if " Exchange " in line]
+    assert len(moved) == 1 and "hashpartitioning(district_code" in moved[0]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_refresh_plan(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
