@@ -136,10 +136,11 @@ def file_licences(
         "passages",
     ).withColumn("passage_id", F.xxhash64("passage"))
 
+    # Tables with a row per notice or folder are small as files but not in memory: joins with them are told to merge, else they would be broadcast.
     def matched(kind: int, known: DataFrame, pairs: bool) -> DataFrame:
         own = passages.where(F.col("kind") == kind)
         alike = likeness(own.select("passage_id", "passage").dropDuplicates(["passage_id"]), known, pairs).where(F.col("score") >= threshold)
-        return own.join(alike, "passage_id").select("path", "text_key", "kind", "score", "license")
+        return own.hint("merge").join(alike, "passage_id").select("path", "text_key", "kind", "score", "license")
 
     declared = passages.where("kind = 2").select("path", "text_key", "kind", F.lit(1.0).alias("score"), F.col("passage").alias("license"))
     told = matched(0, table(templates or TEMPLATES), False).union(matched(1, table(texts or full_texts()), True)).union(declared)
@@ -156,12 +157,12 @@ def file_licences(
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, F.lit(1), n), "/").alias("above")))
     inherited = (
         folders.select("folder", F.pmod(F.xxhash64("folder"), F.lit(PARTS)).cast("int").alias("part"), F.explode(above).alias("a"))
-        .select("folder", "part", "a.*").join(holders, ["above", "part"])
+        .select("folder", "part", "a.*").join(holders.hint("merge"), ["above", "part"])
         .groupBy("folder").agg(F.max_by("held", "depth").alias("held"))
     )
     rows = files.select("path", F.xxhash64("text").alias("text_key"), _directory(F.col("path")).alias("folder"))
     mine = own.select(F.col("path").alias("p"), F.col("text_key").alias("k"), F.struct("license", "score", F.col("path").alias("origin")).alias("own"))
-    told = rows.join(mine, F.col("path").eqNullSafe(F.col("p")) & (F.col("text_key") == F.col("k")), "left").join(inherited, "folder", "left")
+    told = rows.join(mine.hint("merge"), F.col("path").eqNullSafe(F.col("p")) & (F.col("text_key") == F.col("k")), "left").join(inherited, "folder", "left")
     taken = F.coalesce("own", F.when(F.col("held").isNotNull(), F.struct("held.license", (-F.col("held.far")).alias("score"), "held.origin")))
     return told.select("path", taken.alias("taken")).select("path", "taken.license", "taken.score", "taken.origin")
 

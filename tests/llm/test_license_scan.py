@@ -88,3 +88,8 @@ def test_likeness_equals_plain_cosines(spark):
 
 def test_empty_table(spark):
     assert file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_nothing_that_grows_with_the_files_is_broadcast(spark):
+    files = spark.createDataFrame([(f"a/{i}/{name}", f"SPDX-License-Identifier: {held}") for i in range(3) for name, held in (("LICENSE", "MIT"), ("b.txt", "ISC"))], "path string, text string")
+    assert "BroadcastExchange" not in file_licences(files)._jdf.queryExecution().executedPlan().toString()
